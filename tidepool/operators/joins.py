@@ -1,0 +1,17 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_LOOKUP_ROWS = 100_000
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
+    """Broadcast a lookup table only after checking it is small; otherwise leave the plan to Spark.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large table.
+    """
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup

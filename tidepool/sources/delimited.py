@@ -38,6 +38,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = Fa
     Doubles are written in their shortest exact form, so they read back equal.
     """
     (df.write.mode(mode).option("sep", sep).option("header", header)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").csv(path))
 
 

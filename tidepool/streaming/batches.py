@@ -105,6 +105,7 @@ class FeedLander:
              .sortWithinPartitions("topic_partition", "batch_id", "msg_offset")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .option("header", True).option("nullValue", "")
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
              .partitionBy("topic_partition", "batch_id", "epoch")
              .csv(f"{self.out_dir}/records"))
             (classified.where(F.col(feeds._REASON).isNotNull())
