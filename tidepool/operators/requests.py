@@ -33,8 +33,6 @@ HOME_REQUEST_FIELDS = (
     Field("DeviceAgeMonths", "device_age_months", "int"),
 )
 
-SCHEMAS = {**{e: TRAFFIC_FIELDS for e in TRAFFIC_ENDPOINTS}, **{e: HOME_REQUEST_FIELDS for e in HOME_ENDPOINTS}}
-
 OUTPUT_COLUMNS = (
     ("city", "string"), ("vehicle_type", "string"), ("weather", "string"), ("economic_condition", "string"),
     ("day_of_week", "string"), ("hour_of_day", "int"), ("speed", "double"), ("is_peak_hour", "int"),
@@ -59,33 +57,38 @@ def _value_and_bad(doc: Column, f: Field) -> tuple[Column, Column]:
     return F.when(present, value).otherwise(default), present & value.isNull()
 
 
-def request_coerce(requests: DataFrame, body: str = "body", endpoint: str = "endpoint",
-                   key: str = "request_id") -> DataFrame:
-    """(request_id, endpoint, error, <typed input columns>) for every request."""
+def _coerce_group(parsed: DataFrame, fields: tuple[Field, ...], key: str, endpoint: str) -> DataFrame:
+    """Coerce the requests of endpoints that share one schema."""
     doc = F.col("_doc")
-    parsed = requests.select(key, endpoint, js.parse_wrapped(F.col(body)).alias("_doc"), F.col(body).alias("_b"))
     empty = (js.reject_reason(F.col("_b"), doc).isNotNull()
              | (F.schema_of_variant(F.try_variant_get(doc, "$[0]", "variant")) == F.lit("OBJECT<>")))
+    values, first_bad = {}, None
+    for f in fields:
+        value, bad = _value_and_bad(doc, f)
+        values[f.column] = value
+        mark = F.when(bad, F.lit(f"bad_value:{f.column}"))
+        first_bad = mark if first_bad is None else F.coalesce(first_bad, mark)
+    error = F.when(empty, F.lit(EMPTY_BODY)).otherwise(first_bad)
+    staged = parsed.select(key, endpoint, error.alias("error"),
+                           *[v.alias(c) for c, v in values.items()])
+    ok = F.col("error").isNull()
+    return staged.select(key, endpoint, "error", *[
+        (F.when(ok, F.col(c)) if c in values else F.lit(None)).cast(kind).alias(c) for c, kind in OUTPUT_COLUMNS])
+
+
+def request_coerce(requests: DataFrame, body: str = "body", endpoint: str = "endpoint",
+                   key: str = "request_id") -> DataFrame:
+    """(request_id, endpoint, error, <typed input columns>) for every request.
+
+    Requests are split by schema (traffic or smart home), each group is
+    projected with its own small expression, and the groups are appended.
+    """
+    parsed = requests.select(key, endpoint, js.parse_wrapped(F.col(body)).alias("_doc"), F.col(body).alias("_b"))
     ep = F.col(endpoint)
-    errors, values = {}, {name: {} for name, _ in OUTPUT_COLUMNS}
-    for name, fields in SCHEMAS.items():
-        first_bad = None
-        for f in fields:
-            value, bad = _value_and_bad(doc, f)
-            values[f.column][name] = value
-            mark = F.when(bad, F.lit(f"bad_value:{f.column}"))
-            first_bad = mark if first_bad is None else F.coalesce(first_bad, mark)
-        errors[name] = first_bad
-    error = F.when(~ep.isin(list(SCHEMAS)), F.lit("unknown_endpoint")).when(empty, F.lit(EMPTY_BODY))
-    for name, first_bad in errors.items():
-        error = error.when(ep == name, first_bad)
-    out = [F.col(key), ep.alias(endpoint), error.alias("error")]
-    for column, kind in OUTPUT_COLUMNS:
-        expr = None
-        for name, value in values[column].items():
-            expr = F.when(ep == name, value) if expr is None else expr.when(ep == name, value)
-        expr = F.lit(None).cast(kind) if expr is None else expr
-        out.append(expr.cast(kind).alias(column))
-    coerced = parsed.select(*out)
-    return coerced.select(key, endpoint, "error", *[F.when(F.col("error").isNull(), F.col(c)).alias(c)
-                                                     for c, _ in OUTPUT_COLUMNS])
+    traffic = _coerce_group(parsed.where(ep.isin(list(TRAFFIC_ENDPOINTS))), TRAFFIC_FIELDS, key, endpoint)
+    home = _coerce_group(parsed.where(ep.isin(list(HOME_ENDPOINTS))), HOME_REQUEST_FIELDS, key, endpoint)
+    known = list(TRAFFIC_ENDPOINTS) + list(HOME_ENDPOINTS)
+    unknown = parsed.where(ep.isNull() | ~ep.isin(known)).select(
+        key, endpoint, F.lit("unknown_endpoint").alias("error"),
+        *[F.lit(None).cast(kind).alias(c) for c, kind in OUTPUT_COLUMNS])
+    return traffic.unionByName(home).unionByName(unknown)
