@@ -23,3 +23,8 @@ def with_views(body: str, **views: str) -> str:
 def over_records(name: str) -> str:
     """``<name>.sql`` with the decoded ``traffic_records`` and ``home_records`` as CTEs."""
     return with_views(load(name), traffic_records=load("traffic_records"), home_records=load("home_records"))
+
+
+def over_silver(name: str) -> str:
+    """``<name>.sql`` with the health silver records as the CTE ``silver``."""
+    return with_views(load(name), silver=load("health_silver"))
