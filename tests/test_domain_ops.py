@@ -5,7 +5,7 @@ import os
 
 import numpy as np
 import pytest
-from conftest import duck, duck_rows, rows_of
+from oracle import duck, duck_rows, rows_of
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

@@ -1,7 +1,7 @@
 """Ratings aggregates against SQL, and the text jobs' round trips."""
 
 import pytest
-from conftest import duck, duck_rows, rows_of
+from oracle import duck, duck_rows, rows_of
 
 from tidepool.operators import ratings as ops
 from tidepool.plans import ratings as jobs

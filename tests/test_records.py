@@ -1,7 +1,7 @@
 """Feed decoding: typed records and rejects partition the feed exactly."""
 
 import pytest
-from conftest import duck, duck_rows, rows_of
+from oracle import duck, duck_rows, rows_of
 
 from tidepool.functions import json as js
 from tidepool.plans import records

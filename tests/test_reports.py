@@ -1,7 +1,7 @@
 """Record reports and profiles against SQL, plus small hand-made edge cases."""
 
 import pytest
-from conftest import duck, duck_rows, rows_of
+from oracle import duck, duck_rows, rows_of
 
 from tidepool.operators import prepare, profiling, splits
 from tidepool.plans import reports

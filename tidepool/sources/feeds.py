@@ -94,12 +94,29 @@ def classify(feed: DataFrame) -> DataFrame:
             .withColumn(_REASON, js.reject_reason(F.col("value"), F.col(_DOC))))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame that arrives in fewer partitions than the cluster has cores.
+
+    Large inputs already come in many splits and are left alone; a small feed
+    held in one file would otherwise be decoded by a single task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+
+
 def decode_classified(classified: DataFrame, fields: tuple[Field, ...] | list[Field],
                       keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed records from a classified feed (only accepted messages)."""
-    cols = [F.col("topic_partition"), F.col("msg_offset"), *[F.col(c) for c in keep]]
+    """Typed records from a classified feed (only accepted messages).
+
+    Accepted messages are emitted by a generator (``inline`` of a one-element
+    array) rather than a filter: a filter on the reject reason would be pushed
+    below the parse and repeat it, while the generator keeps one parse per message.
+    """
+    cols = [F.col("topic_partition").alias("topic_partition"), F.col("msg_offset").alias("msg_offset"),
+            *[F.col(c).alias(c) for c in keep]]
     cols += [js.field_value(F.col(_DOC), f.key, f.kind).alias(f.column) for f in fields]
-    return classified.where(F.col(_REASON).isNull()).select(*cols)
+    one = F.when(F.col(_REASON).isNull(), F.array(F.struct(*cols)))
+    return classified.select(F.inline(one))
 
 
 def decode_records(feed: DataFrame, fields: tuple[Field, ...] | list[Field]) -> DataFrame:
@@ -114,8 +131,9 @@ def decode_records(feed: DataFrame, fields: tuple[Field, ...] | list[Field]) ->
 
 def reject_messages(feed: DataFrame) -> DataFrame:
     """Messages that cannot become records, with the reason and the text unchanged."""
-    return (classify(feed).where(F.col(_REASON).isNotNull())
-            .select("topic_partition", "msg_offset", F.col(_REASON).alias("reason"), "value"))
+    row = F.struct(F.col("topic_partition").alias("topic_partition"), F.col("msg_offset").alias("msg_offset"),
+                   F.col(_REASON).alias("reason"), F.col("value").alias("value"))
+    return classify(feed).select(F.inline(F.when(F.col(_REASON).isNotNull(), F.array(row))))
 
 
 def first_object_keys(feed: DataFrame) -> DataFrame:
@@ -124,8 +142,9 @@ def first_object_keys(feed: DataFrame) -> DataFrame:
     One global aggregate (partial per task, then one row), then the keys of
     that single message: (position, column_name).
     """
-    first = (classify(feed).where(F.col(_REASON).isNull())
-             .agg(F.min_by("value", F.struct("topic_partition", "msg_offset")).alias("value")))
+    first = (classify(feed)
+             .agg(F.min_by(F.when(F.col(_REASON).isNull(), F.col("value")),
+                           F.when(F.col(_REASON).isNull(), F.struct("topic_partition", "msg_offset"))).alias("value")))
     return first.select(F.posexplode(js.object_keys(F.col("value"))).alias("pos", "column_name")).select(
         (F.col("pos") + 1).cast("int").alias("position"), "column_name")
 

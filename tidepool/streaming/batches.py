@@ -92,7 +92,7 @@ class FeedLander:
     # -- one micro-batch -----------------------------------------------------------------------
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        classified = feeds.classify(batch).persist()
+        classified = feeds.classify(feeds.spread(batch)).persist()
         try:
             keys = self.lock(spark, classified)
             fields = self.locked_fields(keys)
