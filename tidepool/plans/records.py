@@ -29,3 +29,12 @@ def home_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def traffic_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine: traffic messages that are null, not JSON or not an object."""
     return feeds.reject_messages(read_feed(spark, tables_dir, "traffic_feed"))
+
+
+def traffic_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed quality: per topic partition and reason, quarantined messages and their offset range."""
+    from pyspark.sql import functions as F
+    rejects = traffic_rejects(spark, tables_dir)
+    return rejects.groupBy("topic_partition", "reason").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"))
