@@ -52,13 +52,17 @@ def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                         for c in columns])
     counts = (df.select(F.inline(entries)).where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("freq")))
-    w = Window.partitionBy("column_name").orderBy(F.desc("freq"), F.asc("value"))
-    ranked = counts.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("index"),
-                           "freq")
-    sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("index"))
-    unknown = sizes.select("column_name", F.lit(None).cast("string").alias("value"), "index",
-                           F.lit(None).cast("bigint").alias("freq"))
-    return ranked.unionByName(unknown)
+    by_column = Window.partitionBy("column_name")
+    ranked = counts.select("column_name", "value", "freq",
+                           (F.row_number().over(by_column.orderBy(F.desc("freq"), F.asc("value"))) - 1)
+                           .cast("int").alias("index"),
+                           F.count(F.lit(1)).over(by_column).cast("int").alias("n"))
+    # The last value of each column also emits the row for null and unseen values (index n).
+    row = F.struct("column_name", "value", "index", "freq")
+    unknown = F.struct("column_name", F.lit(None).cast("string").alias("value"), F.col("n").alias("index"),
+                       F.lit(None).cast("bigint").alias("freq"))
+    return ranked.select(F.inline(F.when(F.col("index") == F.col("n") - 1, F.array(row, unknown))
+                                  .otherwise(F.array(row))))
 
 
 def indexer(spec: FeatureSpec) -> StringIndexer:

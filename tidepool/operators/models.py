@@ -2,9 +2,10 @@
 
 A :class:`ModelSpec` names the feature vector, target and estimator. Fitting
 persists only the training rows (forests make several passes) and releases
-them afterwards. Scoring never drops a row: rows missing a numeric input get
-``error = 'invalid_features'`` and null outputs, and are appended with a
-union, so scoring is a single pass with no shuffle.
+them afterwards. Scoring never drops a row: the fitted stages run with assemblers that keep
+incomplete rows, and rows missing a numeric input get
+``error = 'invalid_features'`` and null outputs, so scoring is a single pass
+over the input with no shuffle and no union.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -135,22 +138,25 @@ def num_features(model: PipelineModel) -> int:
     return len(last.clusterCenters()[0])
 
 
+def scoring_model(model: PipelineModel) -> PipelineModel:
+    """The same fitted stages, with assemblers keeping incomplete rows (as NaN) instead of dropping them."""
+    stages = [st.copy({st.handleInvalid: "keep"}) if isinstance(st, VectorAssembler) else st for st in model.stages]
+    return PipelineModel(stages)
+
+
 def predict(model: PipelineModel, records: DataFrame, spec: ModelSpec, key: Sequence[str],
             shape: callable) -> DataFrame:
-    """Score every record: valid ones through the model, the rest with an error.
+    """Score every record in one pass: rows missing a numeric input get an error and null outputs.
 
-    ``shape(scored)`` maps the model output to the output columns (besides key
-    and error); invalid rows get the same columns as nulls.
+    ``shape(scored)`` maps the model output to the output columns (besides key and error).
     """
-    ok = complete_rows(spec.inputs)
-    scored = model.transform(records.where(ok))
-    good = scored.select(*key, F.lit(None).cast("string").alias("error"), *shape(scored))
-    out_fields = [f for f in good.schema.fields if f.name not in set(key) | {"error"}]
-    bad = records.where(~ok).select(*key, F.lit(INVALID_FEATURES).alias("error"),
-                                    *[F.lit(None).cast(f.dataType).alias(f.name) for f in out_fields])
-    return good.unionByName(bad)
+    scored = scoring_model(model).transform(records.withColumn("_ok", complete_rows(spec.inputs)))
+    shaped = scored.select(*key, "_ok", *shape(scored))
+    outputs = [c for c in shaped.columns if c not in set(key) | {"_ok"}]
+    return shaped.select(*key, F.when(~F.col("_ok"), F.lit(INVALID_FEATURES)).alias("error"),
+                         *[F.when(F.col("_ok"), F.col(c)).alias(c) for c in outputs])
 
 
 def probability_of_prediction(prob_col: str = "probability", pred_col: str = "prediction") -> Column:
-    from pyspark.ml.functions import vector_to_array
-    return F.get(vector_to_array(F.col(prob_col)), F.col(pred_col).cast("int"))
+    """Probability the classifier gives to its own predicted class."""
+    return F.get(vector_to_array(F.col(prob_col)), F.col(pred_col).try_cast("int"))

@@ -129,12 +129,16 @@ def profile_value_domain(df: DataFrame, columns: Sequence[str], order: Sequence[
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     distinct = _first_seen_values(df, columns, order)
-    stats = distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"),
-                                                F.min("num").alias("min_num"), F.max("num").alias("max_num"))
     meta = df.sparkSession.createDataFrame(
-        [(c, not _is_numeric(types[c]), types[c].simpleString()) for c in columns],
-        "column_name string, is_text boolean, type_name string")
-    stats = stats.join(F.broadcast(meta), "column_name").withColumn(
+        [(c, not _is_numeric(types[c])) for c in columns], "column_name string, is_text boolean")
+    by_column = Window.partitionBy("column_name")
+    # One shuffle by column after the distinct aggregation: position, counts and bounds in one window pass.
+    ranked = distinct.select(
+        "column_name", "value",
+        F.row_number().over(by_column.orderBy("first_seen")).cast("int").alias("position"),
+        F.count(F.lit(1)).over(by_column).alias("distinct_values"),
+        F.min("num").over(by_column).alias("min_num"), F.max("num").over(by_column).alias("max_num"))
+    ranked = ranked.join(F.broadcast(meta), "column_name").withColumn(
         "complete", F.col("is_text") | (F.col("distinct_values") <= limit))
 
     def fmt(num_col: str) -> Column:
@@ -149,17 +153,10 @@ def profile_value_domain(df: DataFrame, columns: Sequence[str], order: Sequence[
                    else out.when(F.col("column_name") == c, branch))
         return out if out is not None else F.lit(None).cast("string")
 
-    stats = stats.select("column_name", "distinct_values", "complete",
-                         F.when(~F.col("complete"), fmt("min_num")).alias("min_value"),
-                         F.when(~F.col("complete"), fmt("max_num")).alias("max_value"))
-    w = Window.partitionBy("column_name").orderBy("first_seen")
-    ranked = distinct.join(F.broadcast(stats), "column_name")
-    whole = ranked.where(F.col("complete")).withColumn("position", F.row_number().over(w))
-    head = (ranked.where(~F.col("complete")).withColumn("position", F.row_number().over(w))
-            .where(F.col("position") <= sample))
-    cols = ["column_name", "distinct_values", "complete", F.col("position").cast("int").alias("position"),
-            "value", "min_value", "max_value"]
-    return whole.select(*cols).unionByName(head.select(*cols))
+    return (ranked.where(F.col("complete") | (F.col("position") <= sample))
+            .select("column_name", "distinct_values", "complete", "position", "value",
+                    F.when(~F.col("complete"), fmt("min_num")).alias("min_value"),
+                    F.when(~F.col("complete"), fmt("max_num")).alias("max_value")))
 
 
 def profile_distinct_sample(df: DataFrame, columns: Sequence[str], order: Sequence[str],
@@ -175,10 +172,12 @@ def profile_distinct_sample(df: DataFrame, columns: Sequence[str], order: Sequen
     parts = []
     if present:
         distinct = _first_seen_values(df, present, order)
-        counts = distinct.groupBy("column_name").agg(F.count("value").alias("distinct_count"))
-        w = Window.partitionBy("column_name").orderBy("first_seen")
-        head = distinct.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
-        parts.append(head.join(counts, "column_name").select(
+        by_column = Window.partitionBy("column_name")
+        head = (distinct.select("column_name", "value",
+                                F.row_number().over(by_column.orderBy("first_seen")).alias("position"),
+                                F.count("value").over(by_column).alias("distinct_count"))
+                .where(F.col("position") <= n))
+        parts.append(head.select(
             "column_name", F.lit(True).alias("found"), F.col("position").cast("int").alias("position"),
             "value", F.col("distinct_count").cast("bigint").alias("distinct_count")))
     if absent:

@@ -99,7 +99,7 @@ def save_and_load(model: PipelineModel, root: str, name: str, set_id: int | None
 
 
 def efficiency_output(scored: DataFrame) -> list:
-    cls = F.col("prediction").cast("int")
+    cls = F.col("prediction").try_cast("int")
     return [cls.alias("predicted_efficiency_class"),
             F.when(cls == 1, F.lit("Efisien")).otherwise(F.lit("Tidak Efisien")).alias("label"),
             models.probability_of_prediction().alias("probability_of_predicted_class")]
@@ -135,7 +135,7 @@ def score_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = home_records(spark, tables_dir)
     model, _ = fit_segments(records)
     return models.predict(model, records, spec, KEY,
-                          lambda s: [F.col("prediction").cast("int").alias("segment_id")])
+                          lambda s: [F.col("prediction").try_cast("int").alias("segment_id")])
 
 
 def request_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:

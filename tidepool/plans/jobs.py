@@ -142,7 +142,7 @@ def home_segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = home_models.save_and_load(model, run_folder(spark, "home-segment-model"), "clustering_model", set_id)
     spec = models.clustering_model(seed)
     scored = model.transform(landed.where(models.usable(spec))).withColumn(
-        "segment_id", F.col("prediction").cast("int"))
+        "segment_id", F.col("prediction").try_cast("int"))
     k = model.stages[-1].getK()
     numeric = ("usage_hours_per_day", "energy_consumption", "malfunction_incidents", "device_age_months")
     run = run_folder(spark, "home-segment-report")
@@ -235,7 +235,7 @@ def home_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     seg_scored = seg.transform(seg_rows).select("request_id", "endpoint", F.lit(None).cast("string").alias("error"),
                                                 F.col("prediction").cast("double").alias("prediction"),
                                                 none.cast("string").alias("label"), none.cast("double").alias("probability"),
-                                                F.col("prediction").cast("int").alias("_seg"))
+                                                F.col("prediction").try_cast("int").alias("_seg"))
     seg_scored = (seg_scored.join(notes, "_seg", "left")
                   .withColumn("description", F.coalesce("_desc", F.lit(segments.FALLBACK_DESCRIPTION)))
                   .drop("_seg", "_desc"))
