@@ -146,3 +146,11 @@ def test_segment_reports(spark):
     quart = {r.segment_id: (r.p25, r.p50, r.p75) for r in segments.segment_quartiles(
         spark.createDataFrame([(0, float(v)) for v in (1, 2, 3, 4)], "segment_id int, x double"), ["x"]).collect()}
     assert quart[0] == (1.0, 2.0, 3.0)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_request_coerce_matches_sql(spark, request, folder):
+    from tidepool.plans import home_models
+    tables = request.getfixturevalue(folder)
+    assert rows_of(home_models.request_coerce(spark, tables)) == duck_rows(duck(tables, ["score_requests"]),
+                                                                          load("request_coerce"))

@@ -216,30 +216,27 @@ def home_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     seg = home_models.save_and_load(seg, root, "clustering_model", set_id)
     requests = read_table(spark, tables_dir, "score_requests").where(F.col("endpoint").isin(list(HOME_ENDPOINTS)))
     coerced = request_coerce(requests)
-    notes = bounded_broadcast(read_table(spark, tables_dir, "segment_notes").select(
-        F.col("segment_id").alias("_seg"), F.col("description").alias("_desc")))
     none = F.lit(None)
+    no_segment = none.cast("int").alias("_segment")
     scorers = {
         "efficiency": (eff, lambda s: [
             F.col("prediction").alias("prediction"),
             F.when(F.col("prediction") == 1, F.lit("Efisien")).otherwise(F.lit("Tidak Efisien")).alias("label"),
-            models.probability_of_prediction().alias("probability"), none.cast("string").alias("description")]),
+            models.probability_of_prediction().alias("probability"), no_segment]),
         "malfunction": (mal, lambda s: [
             F.round("prediction", 2).alias("prediction"), none.cast("string").alias("label"),
-            none.cast("double").alias("probability"), none.cast("string").alias("description")]),
+            none.cast("double").alias("probability"), no_segment]),
+        "segment": (seg, lambda s: [
+            F.col("prediction").cast("double").alias("prediction"), none.cast("string").alias("label"),
+            none.cast("double").alias("probability"), F.col("prediction").try_cast("int").alias("_segment")]),
     }
-    cols = [("prediction", "double"), ("label", "string"), ("probability", "double"), ("description", "string")]
-    # Segment requests are scored below, where their description is attached.
+    cols = [("prediction", "double"), ("label", "string"), ("probability", "double"), ("_segment", "int")]
     scored = _score_requests(coerced, scorers, cols)
-    seg_rows = coerced.where((F.col("endpoint") == "segment") & F.col("error").isNull())
-    seg_scored = seg.transform(seg_rows).select("request_id", "endpoint", F.lit(None).cast("string").alias("error"),
-                                                F.col("prediction").cast("double").alias("prediction"),
-                                                none.cast("string").alias("label"), none.cast("double").alias("probability"),
-                                                F.col("prediction").try_cast("int").alias("_seg"))
-    seg_scored = (seg_scored.join(notes, "_seg", "left")
-                  .withColumn("description", F.coalesce("_desc", F.lit(segments.FALLBACK_DESCRIPTION)))
-                  .drop("_seg", "_desc"))
-    scored = scored.where(~((F.col("endpoint") == "segment") & F.col("error").isNull()))
-    return (scored.unionByName(seg_scored)
-            .select("request_id", "endpoint", F.lit(set_id).cast("int").alias("set_id"), "error", "prediction",
-                    "label", "probability", "description"))
+    notes = bounded_broadcast(read_table(spark, tables_dir, "segment_notes").select(
+        F.col("segment_id").alias("_segment"), F.col("description").alias("_note")))
+    described = scored.join(notes, "_segment", "left")
+    answered_segment = (F.col("endpoint") == "segment") & F.col("error").isNull()
+    return described.select(
+        "request_id", "endpoint", F.lit(set_id).cast("int").alias("set_id"), "error", "prediction", "label",
+        "probability",
+        F.when(answered_segment, F.coalesce("_note", F.lit(segments.FALLBACK_DESCRIPTION))).alias("description"))
