@@ -48,6 +48,7 @@ def test_assembler_skip_and_strict(spark):
 
 
 def _home_like(spark, n=240, seed=3):
+    """Made-up smart-home device records with a planted signal."""
     rng = np.random.default_rng(seed)
     kinds = ["Lights", "Thermostat", "Camera", "Smart Speaker"]
     rows = []

@@ -21,6 +21,7 @@ def test_ratings_match_sql(spark, request, folder, job, sql):
 
 
 def test_favourite_threshold_is_inclusive(spark):
+    # Made-up ratings, with a null film id and a null rating.
     df = spark.createDataFrame([(1, 1, 3), (1, 1, 5), (2, 2, 3), (3, 2, 4), (4, 3, 5), (5, None, 5),
                                 (6, 4, None)], "user_id int, item_id int, rating int")
     assert sorted(tuple(r) for r in ops.favourite_items(df).collect()) == [(1, 4.0), (3, 5.0)]

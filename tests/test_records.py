@@ -22,6 +22,7 @@ def test_decode_matches_sql(spark, request, folder, name, job):
 
 
 def test_edge_messages(spark):
+    # Made-up messages, several deliberately broken (not JSON, not objects, trailing text).
     msgs = ['{"a": 1, "b": "x"}', '[1]', '7', 'oops', '{"a": NaN}', None, 'null', '{"a": 1}}',
             '{"a": "3.7", "b": 5}', '{"a": -2.9}', '{"a": "x"}', '  {"b": "NaN"}', '{}', '{"a":1},{"a":2}']
     feed = spark.createDataFrame([(0, i, m, None) for i, m in enumerate(msgs)], feeds.FEED_SCHEMA)
@@ -36,6 +37,7 @@ def test_edge_messages(spark):
 
 
 def test_first_object_keys_keep_text_order(spark):
+    # Made-up messages; the lowest partition's first accepted one fixes the keys.
     msgs = [(1, 0, '{"z": 1, "a": 2}'), (0, 5, 'oops'), (0, 7, '{"b": NaN, "A b": 1}')]
     feed = spark.createDataFrame([(p, o, m, None) for p, o, m in msgs], feeds.FEED_SCHEMA)
     got = [(r.position, r.column_name) for r in feeds.first_object_keys(feed).collect()]
