@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tidepool.plans import records, reports, traffic_models
+from tidepool.plans import health, records, reports, traffic_models
 
 
 def _plan(df):
@@ -29,3 +29,8 @@ def test_row_level_plans_have_no_single_partition_exchange(spark, sf001, job):
 def test_scan_prunes_columns(spark, sf001):
     plan = _plan(reports.preview_rows(spark, sf001))
     assert "ReadSchema: struct<topic_partition:int,msg_offset:bigint,value:string>" in plan
+
+
+def test_health_plans_stay_in_the_jvm(spark, sf001):
+    plan = _plan(health.health_factor_correlation(spark, sf001))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import re
-import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Zero-width characters that never count as content: ZWSP, ZWNJ, ZWJ, word joiner, BOM.
 ZERO_WIDTH_CLASS = "[\\x{200B}\\x{200C}\\x{200D}\\x{2060}\\x{FEFF}]"
@@ -40,10 +37,10 @@ def strip_edges(text: Column) -> Column:
     return F.regexp_replace(text, f"^{edge}|{edge}$", "")
 
 
-@F.pandas_udf(T.StringType())
-def nfc(text: pd.Series) -> pd.Series:
-    """Unicode NFC form (Spark has no built-in normaliser); Arrow-batched."""
-    return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
+def nfc(text: Column) -> Column:
+    """Unicode NFC form, computed in the JVM by the ICU library that Spark ships for collations."""
+    return F.when(text.isNotNull(), F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"),
+                                                    F.lit("compose"), text, F.lit(False)))
 
 
 def normalise_label(text: Column) -> Column:
