@@ -10,11 +10,9 @@ over the input with no shuffle and no union.
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -25,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.features import FeatureSpec, complete_rows, feature_stages, features_column
+from tidepool.workspace import persisted
 
 INVALID_FEATURES = "invalid_features"
 
@@ -115,16 +114,6 @@ def training_rows(df: DataFrame, spec: ModelSpec) -> DataFrame:
     return out.withColumn("label", F.col(spec.target).cast("double")) if spec.target else out
 
 
-@contextlib.contextmanager
-def persisted(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a DataFrame in memory (spilling to disk) for the duration of a block."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def fit(spec: ModelSpec, rows: DataFrame) -> PipelineModel:
     """Fit features and estimator on the usable rows (which this call persists)."""
     with persisted(training_rows(rows, spec)) as train:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.workspace import persisted
+
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.DecimalType)
 
 
@@ -52,22 +54,80 @@ def profile_schema(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(entries), "rows", F.lit(len(fields)).alias("columns"))
 
 
+def exact_quantiles(long: DataFrame, probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles of (column_name, value) rows, interpolated at position q*(n-1).
+
+    Rows are first counted per distinct value, so a value repeated a billion
+    times is one row. The distinct values are range-partitioned and sorted;
+    per-partition totals (a small table) locate the partition holding each
+    target rank, and a running sum inside only those partitions finds the
+    value. No task holds more than its share of distinct values.
+    """
+    spark = long.sparkSession
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = counts.repartitionByRange(parts, "column_name", "value").withColumn("_pid", F.spark_partition_id())
+    # Persisted so that partition ids stay the same between the two passes below.
+    with persisted(ranged) as chunks:
+        totals = chunks.groupBy("column_name", "_pid").agg(F.sum("c").alias("c")).collect()
+        per_column: dict[str, list[tuple[int, int]]] = {}
+        for r in totals:
+            per_column.setdefault(r["column_name"], []).append((r["_pid"], r["c"]))
+        targets, plan = [], {}
+        for column, pieces in per_column.items():
+            pieces.sort()
+            n = sum(c for _, c in pieces)
+            plan[column] = []
+            for q in probs:
+                pos = q * (n - 1)
+                lo, hi = int(pos // 1), int(-(-pos // 1))
+                plan[column].append((lo, hi, pos - lo))
+                for rank in {lo, hi}:
+                    start = 0
+                    for pid, c in pieces:
+                        if start <= rank < start + c:
+                            targets.append((column, pid, rank - start, rank))
+                            break
+                        start += c
+        found: dict[tuple[str, int], float] = {}
+        if targets:
+            wanted = spark.createDataFrame(targets, "column_name string, _pid int, local bigint, rank bigint")
+            within = Window.partitionBy("column_name", "_pid").orderBy("value").rowsBetween(
+                Window.unboundedPreceding, 0)
+            walked = (chunks.join(F.broadcast(wanted.select("column_name", "_pid").distinct()), ["column_name", "_pid"])
+                      .withColumn("_end", F.sum("c").over(within)))
+            hits = walked.join(F.broadcast(wanted), ["column_name", "_pid"]).where(
+                (F.col("_end") - F.col("c") <= F.col("local")) & (F.col("local") < F.col("_end")))
+            found = {(r["column_name"], r["rank"]): r["value"] for r in hits.select("column_name", "rank", "value").collect()}
+    out = {}
+    for column, items in plan.items():
+        out[column] = [found[(column, lo)] + frac * (found[(column, hi)] - found[(column, lo)])
+                       for lo, hi, frac in items]
+    return out
+
+
 def profile_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per column.
 
-    Quartiles use Spark's exact ``percentile`` (position q*(n-1), linear
-    interpolation); its buffer holds one entry per distinct value, not per row.
+    Moments come from one aggregation; quartiles from :func:`exact_quantiles`,
+    whose memory per task does not grow with the number of distinct values.
     """
     long = _unpivot(df, columns, lambda c: F.col(c).cast("double")).where(F.col("value").isNotNull())
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = long.groupBy("column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), q.alias("q"),
-        F.max("value").alias("max"))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return (F.broadcast(names).join(stats, "column_name", "left").select(
-        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min",
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max"))
+    # The narrow (column, value) rows are kept so the input is decoded once for both passes.
+    with persisted(long) as values:
+        stats = {r["column_name"]: r for r in values.groupBy("column_name").agg(
+            F.count("value").alias("count"), F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+            F.max("value").alias("max")).collect()}
+        quartiles = exact_quantiles(values, (0.25, 0.5, 0.75)) if stats else {}
+    rows = []
+    for c in columns:
+        s, q = stats.get(c), quartiles.get(c, [None, None, None])
+        rows.append((c, s["count"] if s else 0, s["mean"] if s else None, s["std"] if s else None,
+                     s["min"] if s else None, q[0], q[1], q[2], s["max"] if s else None))
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, count bigint, mean double, std double, min double, p25 double, "
+              "p50 double, p75 double, max double")
 
 
 def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

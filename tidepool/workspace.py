@@ -8,9 +8,12 @@ as its checkpoint directory.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -61,13 +64,11 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses)
 
 
-def copy_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy a file or folder through Hadoop, leaving the source in place."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    ok = jvm.org.apache.hadoop.fs.FileUtil.copy(
-        s.getFileSystem(conf), s, d.getFileSystem(conf), d, False, True, conf)
-    if not ok:
-        raise IOError(f"could not copy {src} to {dst}")
+@contextlib.contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame in memory (spilling to disk) for the duration of a block."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
