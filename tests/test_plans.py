@@ -12,7 +12,7 @@ def _plan(df):
 
 
 @pytest.mark.parametrize("job", [records.traffic_records, records.traffic_rejects, reports.validate_domains,
-                                 reports.profile_numeric, reports.profile_value_domain, traffic_models.string_index])
+                                 reports.profile_categorical, reports.profile_missing, traffic_models.string_index])
 def test_traffic_plans_parse_once_and_stay_in_the_jvm(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert len(re.findall(r"parseJson", plan)) == 1

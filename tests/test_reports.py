@@ -71,3 +71,15 @@ def test_splits_ignore_partitioning(spark):
     assert a == b and set(a.values()) == {1, 2, 3}
     shares = [sum(1 for v in a.values() if v == p) / len(a) for p in (1, 2, 3)]
     assert all(abs(s - w) < 0.05 for s, w in zip(shares, (0.33, 0.33, 0.34)))
+
+
+def test_positions_match_a_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tidepool.operators.ranking import positions
+    df = spark.range(5000).selectExpr("cast(id % 3 as string) as g", "(id * 7919) % 5003 as o")
+    got = {(r.g, r.o): r.position for r in positions(df, "g", "o").collect()}
+    w = Window.partitionBy("g").orderBy("o")
+    want = {(r.g, r.o): r.p for r in df.withColumn("p", F.row_number().over(w)).collect()}
+    assert got == want

@@ -9,11 +9,13 @@ partial aggregates in every task before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.operators.ranking import positions
 from tidepool.workspace import persisted
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.DecimalType)
@@ -188,35 +190,45 @@ def profile_value_domain(df: DataFrame, columns: Sequence[str], order: Sequence[
     non-null values, compared as numbers.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    distinct = _first_seen_values(df, columns, order)
-    meta = df.sparkSession.createDataFrame(
-        [(c, not _is_numeric(types[c])) for c in columns], "column_name string, is_text boolean")
-    by_column = Window.partitionBy("column_name")
-    # One shuffle by column after the distinct aggregation: position, counts and bounds in one window pass.
-    ranked = distinct.select(
-        "column_name", "value",
-        F.row_number().over(by_column.orderBy("first_seen")).cast("int").alias("position"),
-        F.count(F.lit(1)).over(by_column).alias("distinct_values"),
-        F.min("num").over(by_column).alias("min_num"), F.max("num").over(by_column).alias("max_num"))
-    ranked = ranked.join(F.broadcast(meta), "column_name").withColumn(
-        "complete", F.col("is_text") | (F.col("distinct_values") <= limit))
-
-    def fmt(num_col: str) -> Column:
-        out = None
-        for c in columns:
-            dt = types[c]
-            if not _is_numeric(dt):
-                continue
-            typed = F.col(num_col) if isinstance(dt, (T.DoubleType, T.FloatType)) else F.col(num_col).cast(dt)
-            branch = number_text(typed, dt)
-            out = (F.when(F.col("column_name") == c, branch) if out is None
-                   else out.when(F.col("column_name") == c, branch))
-        return out if out is not None else F.lit(None).cast("string")
-
-    return (ranked.where(F.col("complete") | (F.col("position") <= sample))
-            .select("column_name", "distinct_values", "complete", "position", "value",
-                    F.when(~F.col("complete"), fmt("min_num")).alias("min_value"),
-                    F.when(~F.col("complete"), fmt("max_num")).alias("max_value")))
+    with persisted(_first_seen_values(df, columns, order)) as distinct:
+        stats = {r["column_name"]: r for r in distinct.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("distinct_values"), F.min("num").alias("min_num"),
+            F.max("num").alias("max_num")).collect()}
+        complete = [c for c in stats if not _is_numeric(types[c]) or stats[c]["distinct_values"] <= limit]
+        partial = [c for c in stats if c not in complete]
+        parts = []
+        if complete:
+            # Every value is listed, so positions are numbered without sending a column to one task.
+            parts.append(positions(distinct.where(F.col("column_name").isin(complete)), "column_name", "first_seen"))
+        if partial:
+            head = Window.partitionBy("column_name").orderBy("first_seen")
+            parts.append(distinct.where(F.col("column_name").isin(partial))
+                         .withColumn("position", F.row_number().over(head).cast("int"))
+                         .where(F.col("position") <= sample))
+        listed = parts[0]
+        for p in parts[1:]:
+            listed = listed.unionByName(p)
+        # Written to the checkpoint folder so the result no longer needs the cached table.
+        listed = listed.select("column_name", "position", "value").checkpoint()
+    summary = df.sparkSession.createDataFrame(
+        [(c, stats[c]["distinct_values"], c in complete,
+          None if c in complete else _format_number(stats[c]["min_num"], types[c]),
+          None if c in complete else _format_number(stats[c]["max_num"], types[c])) for c in stats],
+        "column_name string, distinct_values bigint, complete boolean, min_value string, max_value string")
+    return listed.join(F.broadcast(summary), "column_name").select(
+        "column_name", "distinct_values", "complete", "position", "value", "min_value", "max_value")
+
+
+def _format_number(x: float | None, dt: T.DataType) -> str | None:
+    """Text of a column minimum or maximum, by the same rule as :func:`number_text`."""
+    if x is None:
+        return None
+    if not isinstance(dt, (T.DoubleType, T.FloatType)):
+        return str(int(x))
+    if x != x or x in (float("inf"), float("-inf")):
+        return repr(x)
+    whole, _, frac = format(Decimal(repr(x)), "f").partition(".")
+    return f"{whole}.{frac.rstrip('0') or '0'}"
 
 
 def profile_distinct_sample(df: DataFrame, columns: Sequence[str], order: Sequence[str],
