@@ -30,8 +30,8 @@ def landed_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.landed_records(spark, out, TRAFFIC_FIELDS)
 
 
-def landed_home(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = ingest.land(spark, tables_dir, "home_feed", HOME_FIELDS, ingest.HOME_BATCH)
+def landed_home(spark: SparkSession, tables_dir: str, batch_size: int = ingest.HOME_BATCH) -> DataFrame:
+    out = ingest.land(spark, tables_dir, "home_feed", HOME_FIELDS, batch_size)
     return ingest.landed_records(spark, out, HOME_FIELDS)
 
 
@@ -73,7 +73,7 @@ def traffic_forest_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
-def home_cumulative_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
+def home_cumulative_retrain(spark: SparkSession, tables_dir: str, batch_size: int = ingest.HOME_BATCH) -> DataFrame:
     """After each home batch: refit all three models on batches 1..i, evaluate, save set i.
 
     Sets under 50 rows are skipped, leaving a gap in the numbering. One cached
@@ -81,7 +81,7 @@ def home_cumulative_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = run_folder(spark, "home-model-sets")
     out = []
-    with models.persisted(landed_home(spark, tables_dir)) as landed:
+    with models.persisted(landed_home(spark, tables_dir, batch_size)) as landed:
         sizes = cumulative_set_sizes(landed).orderBy("set_id").collect()
         for size in sizes:
             i, n = size["set_id"], size["rows"]
