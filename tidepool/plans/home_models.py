@@ -12,17 +12,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import evaluation, features, models, registry, splits
+from tidepool.operators import evaluation, features, models, registry, requests, splits
 from tidepool.operators.models import ModelSpec
 from tidepool.plans.records import home_records
-from tidepool.workspace import read_table, run_folder
+from tidepool.workspace import persisted, read_table, run_folder
 
 KEY = ("topic_partition", "msg_offset")
 
 
 def _split_fit(records: DataFrame, spec: ModelSpec) -> tuple[PipelineModel, dict]:
     """Fit on the train side of the seeded split; report row counts and the test metric."""
-    with models.persisted(splits.split_train_test(records, spec.seed)) as rows:
+    with persisted(splits.split_train_test(records, spec.seed)) as rows:
         included = rows.where(models.usable(spec))
         model = models.fit(spec, included.where(F.col("split") == "train"))
         test = model.transform(models.training_rows(included.where(F.col("split") == "test"), spec))
@@ -62,7 +62,7 @@ def fit_segments(records: DataFrame, seed: int = 300) -> tuple[PipelineModel, Da
 def train_device_kmeans(spark: SparkSession, tables_dir: str, seed: int = 300) -> DataFrame:
     """Four device segments: rows clustered and excluded, width, silhouette."""
     spec = models.clustering_model(seed)
-    with models.persisted(home_records(spark, tables_dir)) as records:
+    with persisted(home_records(spark, tables_dir)) as records:
         model, clustered = fit_segments(records, seed)
         sil = evaluation.silhouette(clustered.select(features.as_array("scaled").alias("x"), "prediction"),
                                     "x", "prediction").collect()[0]
@@ -140,5 +140,4 @@ def score_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every prediction request projected onto its model's typed input schema."""
-    from tidepool.operators.requests import request_coerce as coerce
-    return coerce(read_table(spark, tables_dir, "score_requests"))
+    return requests.request_coerce(read_table(spark, tables_dir, "score_requests"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.sources.feeds import HOME_FIELDS, TRAFFIC_FIELDS, Field
+from tidepool.sources import feeds
+from tidepool.sources.feeds import HOME_FIELDS, TRAFFIC_FIELDS, Field, spark_type
 from tidepool.streaming import batches
 from tidepool.streaming.source import read_feed_stream, run_until_drained
 from tidepool.workspace import run_folder
@@ -31,7 +32,6 @@ def landed_records(spark: SparkSession, out_dir: str, fields: tuple[Field, ...])
     locked = batches.landed_fields(spark, out_dir, fields)
     df = batches.read_batches(spark, out_dir, locked)
     have = {f.column for f in locked}
-    from tidepool.sources.feeds import spark_type
     cols = [F.col(f.column) if f.column in have else F.lit(None).cast(spark_type(f.kind)).alias(f.column)
             for f in fields]
     return df.select("topic_partition", "msg_offset", *cols, "batch_id")
@@ -55,7 +55,6 @@ def stream_schema_lock(spark: SparkSession, tables_dir: str) -> DataFrame:
     lander = batches.FeedLander(f"{run}/out", TRAFFIC_FIELDS, TRAFFIC_BATCH)
 
     def resolve(batch: DataFrame, epoch: int) -> None:
-        from tidepool.sources import feeds
         lander.lock(batch.sparkSession, feeds.classify(batch))
 
     query = (read_feed_stream(spark, feed_path(tables_dir, "traffic_feed")).writeStream

@@ -18,7 +18,7 @@ from tidepool.operators.requests import HOME_ENDPOINTS, TRAFFIC_ENDPOINTS, reque
 from tidepool.plans import home_models, ingest, traffic_models
 from tidepool.plans.records import traffic_records
 from tidepool.sources.feeds import HOME_FIELDS, TRAFFIC_CATEGORIES, TRAFFIC_FIELDS, TRAFFIC_NUMERICS
-from tidepool.workspace import read_table, run_folder
+from tidepool.workspace import persisted, read_table, run_folder
 
 TRAFFIC_MIN_ROWS = 100
 HOME_SET_MIN_ROWS = 50
@@ -58,7 +58,7 @@ def traffic_forest_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = ("model_name string, part int, training_rows bigint, num_features int, num_trees int, "
               "max_depth int, saved boolean")
     root = f"{run_folder(spark, 'traffic-models')}"
-    with models.persisted(splits.split_three_way(landed_traffic(spark, tables_dir).drop("batch_id"))) as rows:
+    with persisted(splits.split_three_way(landed_traffic(spark, tables_dir).drop("batch_id"))) as rows:
         if rows.count() < TRAFFIC_MIN_ROWS:
             return spark.createDataFrame([], schema)
         out = []
@@ -81,7 +81,7 @@ def home_cumulative_retrain(spark: SparkSession, tables_dir: str, batch_size: in
     """
     root = run_folder(spark, "home-model-sets")
     out = []
-    with models.persisted(landed_home(spark, tables_dir, batch_size)) as landed:
+    with persisted(landed_home(spark, tables_dir, batch_size)) as landed:
         sizes = cumulative_set_sizes(landed).orderBy("set_id").collect()
         for size in sizes:
             i, n = size["set_id"], size["rows"]
@@ -111,7 +111,7 @@ def traffic_data_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "traffic-profile")
     columns = [f.column for f in TRAFFIC_FIELDS]
     order = ("topic_partition", "msg_offset")
-    with models.persisted(landed) as data:
+    with persisted(landed) as data:
         profiling.profile_numeric(data, TRAFFIC_NUMERICS).write.parquet(f"{run}/numeric")
         profiling.profile_categorical(data, TRAFFIC_CATEGORIES).write.parquet(f"{run}/categorical")
         profiling.profile_missing(data, columns).write.parquet(f"{run}/missing")
@@ -181,7 +181,7 @@ def traffic_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "traffic-serving")
     records = splits.split_three_way(traffic_records(spark, tables_dir))
     loaded = {}
-    with models.persisted(records) as rows:
+    with persisted(records) as rows:
         for spec in (DENSITY_MODEL, PEAK_MODEL, ENERGY_MODEL):
             traffic_models.fit_traffic_model(rows, spec).write().overwrite().save(f"{root}/{spec.name}")
             loaded[spec.name] = PipelineModel.load(f"{root}/{spec.name}")
@@ -207,7 +207,7 @@ def home_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every smart-home request with the newest complete model set (each model loaded once)."""
     set_id = home_models.latest_complete_set(spark, tables_dir)
     root = run_folder(spark, "home-serving")
-    with models.persisted(home_models.home_records(spark, tables_dir)) as records:
+    with persisted(home_models.home_records(spark, tables_dir)) as records:
         eff, _ = home_models._split_fit(records, models.efficiency_model(100))
         mal, _ = home_models._split_fit(records, models.malfunction_model(200))
         seg, _ = home_models.fit_segments(records, 300)

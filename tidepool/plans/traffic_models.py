@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.operators import evaluation, features, models, splits
 from tidepool.operators.models import DENSITY_MODEL, ENERGY_MODEL, PEAK_MODEL, TRAFFIC_PARTS, ModelSpec
 from tidepool.plans.records import home_records, traffic_records
-from tidepool.workspace import run_folder
+from tidepool.workspace import persisted, run_folder
 
 KEY = ("topic_partition", "msg_offset")
 DENSITY_FEATURES = DENSITY_MODEL.features
@@ -66,7 +66,7 @@ def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_chain_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature chain fitted on part 1 of the three-way split, applied to every complete record."""
     records = splits.split_three_way(traffic_records(spark, tables_dir))
-    with models.persisted(records.where(F.col("part") == 1)) as train:
+    with persisted(records.where(F.col("part") == 1)) as train:
         chain = features.fit_features(DENSITY_FEATURES, train)
     return chain.transform(records).select(*KEY, features.as_array("scaled").alias("scaled"))
 
@@ -88,7 +88,7 @@ def holdout(model: PipelineModel, records_with_parts: DataFrame, spec: ModelSpec
 def train_forest(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> DataFrame:
     """Fit one traffic forest and report its size and held-out metric."""
     records = splits.split_three_way(traffic_records(spark, tables_dir))
-    with models.persisted(records) as rows:
+    with persisted(records) as rows:
         model = fit_traffic_model(rows, spec)
         used = models.training_rows(rows.where(F.col("part") == TRAFFIC_PARTS[spec.name]), spec).count()
         metric = holdout(model, rows, spec).collect()[0]
@@ -116,7 +116,7 @@ def traffic_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each forest's metric on the records it was not trained on."""
     records = splits.split_three_way(traffic_records(spark, tables_dir))
     out = []
-    with models.persisted(records) as rows:
+    with persisted(records) as rows:
         for spec in (DENSITY_MODEL, PEAK_MODEL, ENERGY_MODEL):
             model = fit_traffic_model(rows, spec)
             m = holdout(model, rows, spec).collect()[0]
