@@ -88,3 +88,20 @@ def test_published_messages_read_back(spark, sf0001):
         assert list(body) == [f.key for f in feeds.TRAFFIC_FIELDS]
         rec = records[(m.topic_partition, m.msg_offset)]
         assert all(body[f.key] == rec[f.column] for f in feeds.TRAFFIC_FIELDS)
+
+
+def test_replayed_micro_batch_changes_nothing(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    lander = batches.FeedLander(out, feeds.TRAFFIC_FIELDS, 70)
+    feed = spark.read.parquet(f"{sf0001}/traffic_feed.parquet")
+    first, second = feed.where("msg_offset < 150"), feed.where("msg_offset >= 150")
+    lander(first, 0)
+    lander(second, 1)
+    lander(second, 1)  # the same micro-batch again, as after a failure before its commit
+    landed = batches.read_batches(spark, out, batches.landed_fields(spark, out, feeds.TRAFFIC_FIELDS))
+    keys = [(r.topic_partition, r.msg_offset) for r in landed.collect()]
+    assert len(keys) == len(set(keys)) == feeds.traffic_records(feed).count()
+    got = {(r.topic_partition, r.msg_offset): r.batch_id for r in landed.collect()}
+    assert got == _expected_batches(spark, f"{sf0001}/traffic_feed.parquet", 70)
+    counts = batches.ingest_counts(spark, out, 70).collect()
+    assert sum(r.messages for r in counts) == feed.count()
