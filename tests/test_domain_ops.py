@@ -65,7 +65,8 @@ def test_correlation_matches_numpy(spark):
     assert got[("education_index", "dalys")] == (41, None)
 
 
-@pytest.mark.parametrize("name", ["health_silver", "health_gold_burden", "health_factor_correlation"])
+@pytest.mark.parametrize("name", ["health_silver", "health_gold_burden", "health_factor_correlation",
+                                  "health_trend_by_group"])
 def test_health_tables_match_sql(spark, odd, name):
     sql = load(name) if name == "health_silver" else over_silver(name)
     assert rows_of(getattr(health_jobs, name)(spark, odd)) == duck_rows(duck(odd, ["health_feed", "disease_groups"]), sql)
