@@ -105,6 +105,17 @@ def home_cumulative_retrain(spark: SparkSession, tables_dir: str, batch_size: in
                                       "metric string, value double")
 
 
+def home_set_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether retraining helps: each model's metric per cumulative set and its change from the previous set.
+
+    The per-set table has one row per (set, model), so the window over it is small.
+    """
+    sets = home_cumulative_retrain(spark, tables_dir).where(F.col("trained"))
+    previous = Window.partitionBy("model_name").orderBy("set_id")
+    return sets.select("set_id", "model_name", "rows", "metric", "value",
+                       (F.col("value") - F.lag("value").over(previous)).alias("change"))
+
+
 def traffic_data_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile the landed traffic batches; the detailed reports are written as tables."""
     landed = landed_traffic(spark, tables_dir)
