@@ -114,10 +114,26 @@ def training_rows(df: DataFrame, spec: ModelSpec) -> DataFrame:
     return out.withColumn("label", F.col(spec.target).cast("double")) if spec.target else out
 
 
+ROWS_PER_FIT_PARTITION = 50_000
+ITERATIVE = ("logistic", "linear", "kmeans")
+
+
 def fit(spec: ModelSpec, rows: DataFrame) -> PipelineModel:
-    """Fit features and estimator on the usable rows (which this call persists)."""
+    """Fit features and estimator on the usable rows (which this call persists).
+
+    Iterative optimisers (logistic, linear, k-means) run one job per
+    iteration, so a small training set spread thinly over many partitions
+    mostly pays task overhead; it is merged (without a shuffle) to about one
+    partition per 50,000 rows. Forests do more work per pass and keep their
+    partitioning, as do large training sets.
+    """
     with persisted(training_rows(rows, spec)) as train:
-        return Pipeline(stages=feature_stages(spec.features) + [estimator(spec)]).fit(train)
+        data = train
+        if spec.kind in ITERATIVE:
+            parts = train.rdd.getNumPartitions()
+            wanted = max(1, min(parts, train.count() // ROWS_PER_FIT_PARTITION + 1))
+            data = train.coalesce(wanted) if wanted < parts else train
+        return Pipeline(stages=feature_stages(spec.features) + [estimator(spec)]).fit(data)
 
 
 def num_features(model: PipelineModel) -> int:
