@@ -155,3 +155,16 @@ def test_request_coerce_matches_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert rows_of(home_models.request_coerce(spark, tables)) == duck_rows(duck(tables, ["score_requests"]),
                                                                           load("request_coerce"))
+
+
+@pytest.mark.parametrize("use_arrow", [True, False])
+def test_header_check_paths_agree(spark, tmp_path, use_arrow):
+    folder = str(tmp_path)
+    _write(f"{folder}/h_0_1.csv", "a,b\n1,x\n")
+    _write(f"{folder}/h_0_2.csv", "b,a\nx,1\n")
+    with open(f"{folder}/h_0_3.csv", "wb") as f:
+        f.write(b"\x00\x01\x02\xff\xfe")  # made-up bytes that are not text
+    files = csv_batches.matching_files(spark, f"file://{folder}/h_*.csv")
+    bad = {os.path.basename(r.file_path): r.reason
+           for r in csv_batches.check_headers(spark, files, ["a", "b"], use_arrow=use_arrow).collect()}
+    assert bad == {"h_0_2.csv": "header_mismatch", "h_0_3.csv": "unreadable"}
