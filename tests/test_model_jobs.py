@@ -80,3 +80,16 @@ def test_cumulative_sets_skip_small_ones(spark, sf0001, tmp_path):
                                                         ("efficiency_model", "malfunction_model", "clustering_model")}
     assert all(trained[(i, "clustering_model")] for i in (2, 3))
     assert {r.set_id: r.rows for r in out} == {1: 30, 2: 60, 3: 90}
+
+
+def test_density_by_city_hour_matches_direct_means(spark, sf0001):
+    got = {(r.city, r.hour_of_day): r for r in traffic_models.traffic_density_by_city_hour(spark, sf0001).collect()}
+    pdf = records.traffic_records(spark, sf0001).toPandas()
+    inputs = ["hour_of_day", "speed", "is_peak_hour", "random_event_occurred", "energy_consumption"]
+    pdf = pdf.dropna(subset=inputs + ["traffic_density"])
+    want = pdf.groupby(["city", "hour_of_day"], dropna=False)["traffic_density"].agg(["count", "mean"])
+    assert sum(r.records for r in got.values()) == len(pdf)
+    for (city, hour), row in want.iterrows():
+        key = (None if city != city else city, int(hour))
+        assert got[key].records == row["count"] and abs(got[key].avg_observed - row["mean"]) < 1e-9
+        assert got[key].mean_abs_error >= 0

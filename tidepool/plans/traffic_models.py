@@ -172,3 +172,21 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Both models score the same rows in one pass: no join between two scored tables.
     before = model.transform(complete).select(*complete.columns, F.col("prediction").alias("before"))
     return reloaded.transform(before).select(*KEY, "before", F.col("prediction").alias("after"))
+
+
+def traffic_density_by_city_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the density model is off: observed and predicted density per city and hour of day.
+
+    Scores every record with the density forest and aggregates in the same
+    pass (the grouping columns ride along with the scored rows, no join).
+    """
+    records = splits.split_three_way(traffic_records(spark, tables_dir))
+    model = fit_traffic_model(records, DENSITY_MODEL)
+    carried = (*KEY, "city", "hour_of_day", "traffic_density")
+    scored = models.predict(model, records.drop("part"), DENSITY_MODEL, carried,
+                            lambda s: [F.col("prediction").alias("predicted")])
+    judged = scored.where(F.col("error").isNull() & F.col("traffic_density").isNotNull())
+    return judged.groupBy("city", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("records"), F.avg("traffic_density").alias("avg_observed"),
+        F.avg("predicted").alias("avg_predicted"),
+        F.avg(F.abs(F.col("predicted") - F.col("traffic_density"))).alias("mean_abs_error"))
