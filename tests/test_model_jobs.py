@@ -93,3 +93,15 @@ def test_density_by_city_hour_matches_direct_means(spark, sf0001):
         key = (None if city != city else city, int(hour))
         assert got[key].records == row["count"] and abs(got[key].avg_observed - row["mean"]) < 1e-9
         assert got[key].mean_abs_error >= 0
+
+
+def test_peak_confusion_counts_held_out_records(spark, sf0001):
+    from tidepool.operators import splits
+    rows = traffic_models.peak_hour_confusion(spark, sf0001).collect()
+    parts = splits.split_three_way(records.traffic_records(spark, sf0001)).toPandas()
+    inputs = ["hour_of_day", "speed", "random_event_occurred", "energy_consumption", "traffic_density"]
+    held = parts[parts.part != 2].dropna(subset=inputs + ["is_peak_hour"])
+    assert sum(r.records for r in rows) == len(held)
+    assert {r.predicted for r in rows} <= {0, 1}
+    correct = sum(r.records for r in rows if r.actual == r.predicted)
+    assert correct / len(held) >= held.is_peak_hour.value_counts(normalize=True).max() - 0.05

@@ -190,3 +190,16 @@ def traffic_density_by_city_hour(spark: SparkSession, tables_dir: str) -> DataFr
         F.count(F.lit(1)).alias("records"), F.avg("traffic_density").alias("avg_observed"),
         F.avg("predicted").alias("avg_predicted"),
         F.avg(F.abs(F.col("predicted") - F.col("traffic_density"))).alias("mean_abs_error"))
+
+
+def peak_hour_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted against actual peak-hour class on the records the classifier did not train on, per city."""
+    records = splits.split_three_way(traffic_records(spark, tables_dir))
+    model = fit_traffic_model(records, PEAK_MODEL)
+    held_out = records.where(F.col("part") != TRAFFIC_PARTS[PEAK_MODEL.name]).drop("part")
+    carried = (*KEY, "city", "is_peak_hour")
+    scored = models.predict(model, held_out, PEAK_MODEL, carried,
+                            lambda s: [F.col("prediction").try_cast("int").alias("predicted")])
+    judged = scored.where(F.col("error").isNull() & F.col("is_peak_hour").isNotNull())
+    return judged.groupBy("city", F.col("is_peak_hour").alias("actual"), "predicted").agg(
+        F.count(F.lit(1)).alias("records"))
