@@ -62,9 +62,10 @@ def traffic_forest_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
         if rows.count() < TRAFFIC_MIN_ROWS:
             return spark.createDataFrame([], schema)
         out = []
+        fitted = traffic_models.fit_traffic_models(rows)
         for spec in (DENSITY_MODEL, PEAK_MODEL, ENERGY_MODEL):
             part = TRAFFIC_PARTS[spec.name]
-            model = traffic_models.fit_traffic_model(rows, spec)
+            model = fitted[spec.name]
             model.write().overwrite().save(f"{root}/{spec.name}")
             used = models.training_rows(rows.where(F.col("part") == part), spec).count()
             forest = model.stages[-1]
@@ -193,9 +194,10 @@ def traffic_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = splits.split_three_way(traffic_records(spark, tables_dir))
     loaded = {}
     with persisted(records) as rows:
-        for spec in (DENSITY_MODEL, PEAK_MODEL, ENERGY_MODEL):
-            traffic_models.fit_traffic_model(rows, spec).write().overwrite().save(f"{root}/{spec.name}")
-            loaded[spec.name] = PipelineModel.load(f"{root}/{spec.name}")
+        fitted = traffic_models.fit_traffic_models(rows)
+    for spec in (DENSITY_MODEL, PEAK_MODEL, ENERGY_MODEL):
+        fitted[spec.name].write().overwrite().save(f"{root}/{spec.name}")
+        loaded[spec.name] = PipelineModel.load(f"{root}/{spec.name}")
     requests = read_table(spark, tables_dir, "score_requests").where(F.col("endpoint").isin(list(TRAFFIC_ENDPOINTS)))
     coerced = request_coerce(requests)
     none = F.lit(None)

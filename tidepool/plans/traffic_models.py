@@ -9,6 +9,8 @@ sample standard deviation.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +78,18 @@ def fit_traffic_model(records_with_parts: DataFrame, spec: ModelSpec) -> Pipelin
     return models.fit(spec, records_with_parts.where(F.col("part") == TRAFFIC_PARTS[spec.name]))
 
 
+def fit_traffic_models(records_with_parts: DataFrame, specs=(DENSITY_MODEL, PEAK_MODEL, ENERGY_MODEL)
+                       ) -> dict[str, PipelineModel]:
+    """Fit independent forests at the same time, the way MLlib's tuning fits models in parallel threads.
+
+    Each fit is its own set of Spark jobs; running them together fills cores that
+    one fit's small stages would leave idle.
+    """
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        futures = {spec.name: pool.submit(fit_traffic_model, records_with_parts, spec) for spec in specs}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def holdout(model: PipelineModel, records_with_parts: DataFrame, spec: ModelSpec) -> DataFrame:
     """Metric on the records outside the model's training part: (rows, value)."""
     rest = models.training_rows(records_with_parts.where(F.col("part") != TRAFFIC_PARTS[spec.name]), spec)
@@ -117,9 +131,9 @@ def traffic_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = splits.split_three_way(traffic_records(spark, tables_dir))
     out = []
     with persisted(records) as rows:
+        fitted = fit_traffic_models(rows)
         for spec in (DENSITY_MODEL, PEAK_MODEL, ENERGY_MODEL):
-            model = fit_traffic_model(rows, spec)
-            m = holdout(model, rows, spec).collect()[0]
+            m = holdout(fitted[spec.name], rows, spec).collect()[0]
             out.append((spec.name, m["rows"], "accuracy" if spec.kind == "forest_classifier" else "rmse",
                         m["value"]))
     return spark.createDataFrame(out, "model_name string, rows bigint, metric string, value double")
