@@ -24,7 +24,8 @@ def test_decode_matches_sql(spark, request, folder, name, job):
 def test_edge_messages(spark):
     # Made-up messages, several deliberately broken (not JSON, not objects, trailing text).
     msgs = ['{"a": 1, "b": "x"}', '[1]', '7', 'oops', '{"a": NaN}', None, 'null', '{"a": 1}}',
-            '{"a": "3.7", "b": 5}', '{"a": -2.9}', '{"a": "x"}', '  {"b": "NaN"}', '{}', '{"a":1},{"a":2}']
+            '{"a": "3.7", "b": 5}', '{"a": -2.9}', '{"a": "x"}', '  {"b": "NaN"}', '{}', '{"a":1},{"a":2}',
+            '{"a":1}]x', '{"a":1},0]x', '']
     feed = spark.createDataFrame([(0, i, m, None) for i, m in enumerate(msgs)], feeds.FEED_SCHEMA)
     fields = (feeds.Field("a", "a", "int"), feeds.Field("b", "b", "string"))
     got = {r.msg_offset: (r.a, r.b) for r in feeds.decode_records(feed, fields).collect()}
@@ -33,7 +34,8 @@ def test_edge_messages(spark):
     reasons = {r.msg_offset: r.reason for r in feeds.reject_messages(feed).collect()}
     assert reasons == {1: js.REASON_NOT_OBJECT, 2: js.REASON_NOT_OBJECT, 3: js.REASON_NOT_JSON,
                        5: js.REASON_NULL, 6: js.REASON_NOT_OBJECT, 7: js.REASON_NOT_JSON,
-                       13: js.REASON_NOT_JSON}
+                       13: js.REASON_NOT_JSON, 14: js.REASON_NOT_JSON, 15: js.REASON_NOT_JSON,
+                       16: js.REASON_NOT_JSON}
 
 
 def test_first_object_keys_keep_text_order(spark):

@@ -4,9 +4,10 @@ A message body is accepted when, after bare ``NaN`` tokens are read as JSON
 ``null``, it is exactly one JSON object. The body is parsed once into a
 VARIANT; every field is then a cheap binary lookup in that value.
 
-The body is parsed wrapped in ``[`` ... ``]``: Spark's parser stops after the
-first complete value, so wrapping turns trailing text after the object into a
-parse error, and a second array element (``{..},{..}``) shows up as ``$[1]``.
+The body is parsed wrapped as ``[<body>,"<end marker>"]``: Spark's parser stops
+after the first complete value, so trailing text after the object becomes a parse
+error, a second value (``{..},{..}``) shifts the end marker out of ``$[1]``, and
+text that closes the array early (``{..}]x``) leaves no end marker at all.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 # A bare NaN token in value position: after ':' '[' or ',' and before ',' '}' or ']'.
 NAN_TOKEN_PATTERN = r"(?<=[:\[,])(\s*)NaN(?=\s*[,}\]])"
 
+# Marker appended after the body; a body is one value only if the marker is element 1.
+END_MARKER = "\u241Eend-of-message\u241E"
+
 # Reasons a message cannot become a record.
 REASON_NULL = "null"
 REASON_NOT_JSON = "not_json"
@@ -30,16 +34,18 @@ def clean_nan_tokens(text: Column) -> Column:
 
 
 def parse_wrapped(text: Column) -> Column:
-    """VARIANT array holding the parsed body, or null when it is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), clean_nan_tokens(text), F.lit("]")))
+    """VARIANT array holding the parsed body and the end marker, or null when it is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), clean_nan_tokens(text), F.lit(f',"{END_MARKER}"]')))
 
 
 def reject_reason(text: Column, wrapped: Column) -> Column:
     """Why a message is rejected, or null when it is one JSON object."""
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    marker = F.try_variant_get(wrapped, "$[1]", "string")
+    third = F.try_variant_get(wrapped, "$[2]", "variant")
+    one_value = first.isNotNull() & (marker == F.lit(END_MARKER)) & third.isNull()
     return (F.when(text.isNull(), F.lit(REASON_NULL))
-            .when(wrapped.isNull() | first.isNull() | second.isNotNull(), F.lit(REASON_NOT_JSON))
+            .when(wrapped.isNull() | ~F.coalesce(one_value, F.lit(False)), F.lit(REASON_NOT_JSON))
             .when(~text.rlike(r"^[ \t\r\n]*\{"), F.lit(REASON_NOT_OBJECT)))
 
 
