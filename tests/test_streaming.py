@@ -105,3 +105,21 @@ def test_replayed_micro_batch_changes_nothing(spark, sf0001, tmp_path):
     assert got == _expected_batches(spark, f"{sf0001}/traffic_feed.parquet", 70)
     counts = batches.ingest_counts(spark, out, 70).collect()
     assert sum(r.messages for r in counts) == feed.count()
+
+
+def test_stream_decode_equals_batch_decode(spark, sf0001, tmp_path):
+    from tidepool.plans.streams import DecodeToTables
+    from tidepool.streaming.source import read_feed_stream, run_until_drained
+    src = f"{sf0001}/traffic_feed.parquet"
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for _ in range(2):
+        query = (read_feed_stream(spark, src).writeStream.foreachBatch(DecodeToTables(out, feeds.TRAFFIC_FIELDS))
+                 .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        run_until_drained(query)
+    feed = spark.read.parquet(src)
+    got = spark.read.parquet(f"{out}/records").drop("epoch")
+    want = feeds.traffic_records(feed)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    rejects = spark.read.parquet(f"{out}/rejects").drop("epoch")
+    assert rejects.exceptAll(feeds.reject_messages(feed)).count() == 0
+    assert rejects.count() + got.count() == feed.count()

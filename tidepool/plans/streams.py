@@ -34,3 +34,39 @@ def traffic_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
              .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start(f"{run}/scored"))
     run_until_drained(query)
     return spark.read.parquet(f"{run}/scored")
+
+
+class DecodeToTables:
+    """``foreachBatch`` function writing one micro-batch's records and rejects below ``epoch=<n>``.
+
+    Each epoch overwrites only its own folders, so a replayed micro-batch changes nothing.
+    """
+
+    def __init__(self, out_dir: str, fields):
+        self.out_dir = out_dir.rstrip("/")
+        self.fields = tuple(fields)
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        classified = feeds.classify(feeds.spread(batch)).persist()
+        try:
+            feeds.decode_classified(classified, self.fields).write.mode("overwrite").parquet(
+                f"{self.out_dir}/records/epoch={epoch}")
+            feeds.reject_messages_of(classified).write.mode("overwrite").parquet(
+                f"{self.out_dir}/rejects/epoch={epoch}")
+        finally:
+            classified.unpersist()
+
+
+def stream_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribe to the traffic feed from the earliest offset, keep JSON objects as typed records.
+
+    Rejected messages go to a quarantine table beside the records; the stream
+    stops once the feed is drained and can be rerun on its checkpoint.
+    """
+    run = run_folder(spark, "traffic-stream-ingest")
+    sink = DecodeToTables(f"{run}/out", feeds.TRAFFIC_FIELDS)
+    stream = read_feed_stream(spark, f"{tables_dir.rstrip('/')}/traffic_feed.parquet")
+    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{run}/checkpoint")
+             .trigger(availableNow=True).start())
+    run_until_drained(query)
+    return spark.read.parquet(f"{run}/out/records").drop("epoch")

@@ -129,11 +129,16 @@ def decode_records(feed: DataFrame, fields: tuple[Field, ...] | list[Field]) ->
     return decode_classified(classify(feed), fields)
 
 
-def reject_messages(feed: DataFrame) -> DataFrame:
-    """Messages that cannot become records, with the reason and the text unchanged."""
+def reject_messages_of(classified: DataFrame) -> DataFrame:
+    """Rejected messages of a classified feed, with the reason and the text unchanged."""
     row = F.struct(F.col("topic_partition").alias("topic_partition"), F.col("msg_offset").alias("msg_offset"),
                    F.col(_REASON).alias("reason"), F.col("value").alias("value"))
-    return classify(feed).select(F.inline(F.when(F.col(_REASON).isNotNull(), F.array(row))))
+    return classified.select(F.inline(F.when(F.col(_REASON).isNotNull(), F.array(row))))
+
+
+def reject_messages(feed: DataFrame) -> DataFrame:
+    """Messages that cannot become records, with the reason and the text unchanged."""
+    return reject_messages_of(classify(feed))
 
 
 def first_object_keys(feed: DataFrame) -> DataFrame:
