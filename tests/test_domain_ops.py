@@ -168,3 +168,20 @@ def test_header_check_paths_agree(spark, tmp_path, use_arrow):
     bad = {os.path.basename(r.file_path): r.reason
            for r in csv_batches.check_headers(spark, files, ["a", "b"], use_arrow=use_arrow).collect()}
     assert bad == {"h_0_2.csv": "header_mismatch", "h_0_3.csv": "unreadable"}
+
+
+def test_latest_sets_from_saved_models(spark, tmp_path):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StringIndexer
+    df = spark.createDataFrame([("a",), ("b",)], "v string")
+    model = Pipeline(stages=[StringIndexer(inputCol="v", outputCol="i")]).fit(df)
+    root = str(tmp_path / "models")
+    for name, sets in (("efficiency_model", (1, 2, 3)), ("malfunction_model", (1, 2)), ("clustering_model", (2,))):
+        for n in sets:
+            model.write().overwrite().save(f"{root}/{name}_set_{n}")
+    model.write().overwrite().save(f"{root}/efficiency_model_set_old")
+    listing = registry.list_files(spark, root)
+    got = {r.model_name: (r.latest_set, r.available, r.latest_complete_set)
+           for r in registry.latest_sets(listing).collect()}
+    assert got == {"efficiency_model": (3, True, 2), "malfunction_model": (2, True, 2),
+                   "clustering_model": (2, True, 2)}

@@ -52,8 +52,3 @@ def normalise_label(text: Column) -> Column:
     t = F.regexp_replace(nfc(text), ZERO_WIDTH_CLASS, "")
     t = F.regexp_replace(F.regexp_replace(t, "^\\s+|\\s+$", ""), "\\s+", " ")
     return F.lower(t)
-
-
-def round_half_away(x: Column, places: int) -> Column:
-    """Round half away from zero, on the shortest decimal form of the double."""
-    return F.round(x, places)

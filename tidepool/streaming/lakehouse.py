@@ -12,7 +12,6 @@ so rerunning the flow with no new messages leaves all three unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidepool.streaming.source import read_feed_stream, run_until_drained
 
@@ -37,7 +36,3 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a table to SQL as a temporary view."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
-
-
-def count_by(df: DataFrame, column: str) -> DataFrame:
-    return df.groupBy(column).agg(F.count(F.lit(1)).alias("records"))
