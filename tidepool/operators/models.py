@@ -27,6 +27,10 @@ from tidepool.workspace import persisted
 
 INVALID_FEATURES = "invalid_features"
 
+# Answer labels of the two classifiers, for class 0 and class 1.
+PEAK_LABELS = ("Not Peak Hour", "Peak Hour")
+EFFICIENCY_LABELS = ("Tidak Efisien", "Efisien")
+
 TRAFFIC_CATEGORIES = ("city", "vehicle_type", "weather", "economic_condition", "day_of_week")
 TRAFFIC_INPUTS = ("hour_of_day", "speed", "is_peak_hour", "random_event_occurred",
                   "energy_consumption", "traffic_density")
@@ -162,6 +166,11 @@ def predict(model: PipelineModel, records: DataFrame, spec: ModelSpec, key: Sequ
                          *[F.when(F.col("_ok"), F.col(c)).alias(c) for c in outputs])
 
 
+def class_label(prediction: Column, labels: tuple[str, str]) -> Column:
+    """Text label of a 0/1 class prediction."""
+    return F.when(prediction == 1, F.lit(labels[1])).otherwise(F.lit(labels[0]))
+
+
 def probability_of_prediction(prob_col: str = "probability", pred_col: str = "prediction") -> Column:
     """Probability the classifier gives to its own predicted class."""
     return F.get(vector_to_array(F.col(prob_col)), F.col(pred_col).try_cast("int"))

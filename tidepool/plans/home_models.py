@@ -101,7 +101,7 @@ def save_and_load(model: PipelineModel, root: str, name: str, set_id: int | None
 def efficiency_output(scored: DataFrame) -> list:
     cls = F.col("prediction").try_cast("int")
     return [cls.alias("predicted_efficiency_class"),
-            F.when(cls == 1, F.lit("Efisien")).otherwise(F.lit("Tidak Efisien")).alias("label"),
+            models.class_label(cls, models.EFFICIENCY_LABELS).alias("label"),
             models.probability_of_prediction().alias("probability_of_predicted_class")]
 
 

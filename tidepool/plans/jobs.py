@@ -210,7 +210,7 @@ def traffic_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
             none.cast("double").alias("probability")]),
         "peak_hour": (loaded[PEAK_MODEL.name], lambda s: [
             F.col("prediction").alias("prediction"),
-            F.when(F.col("prediction") == 1, F.lit("Peak Hour")).otherwise(F.lit("Not Peak Hour")).alias("label"),
+            models.class_label(F.col("prediction"), models.PEAK_LABELS).alias("label"),
             F.round(models.probability_of_prediction(), 4).alias("probability")]),
     }
     return _score_requests(coerced, scorers, [("prediction", "double"), ("label", "string"), ("probability", "double")])
@@ -234,7 +234,7 @@ def home_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     scorers = {
         "efficiency": (eff, lambda s: [
             F.col("prediction").alias("prediction"),
-            F.when(F.col("prediction") == 1, F.lit("Efisien")).otherwise(F.lit("Tidak Efisien")).alias("label"),
+            models.class_label(F.col("prediction"), models.EFFICIENCY_LABELS).alias("label"),
             models.probability_of_prediction().alias("probability"), no_segment]),
         "malfunction": (mal, lambda s: [
             F.round("prediction", 2).alias("prediction"), none.cast("string").alias("label"),

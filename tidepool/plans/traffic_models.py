@@ -150,7 +150,7 @@ def energy_output(scored: DataFrame) -> list:
 def peak_output(scored: DataFrame) -> list:
     cls = F.col("prediction").try_cast("int")
     return [cls.alias("predicted_is_peak_hour"),
-            F.when(cls == 1, F.lit("Peak Hour")).otherwise(F.lit("Not Peak Hour")).alias("label"),
+            models.class_label(cls, models.PEAK_LABELS).alias("label"),
             F.round(models.probability_of_prediction(), 4).alias("probability_of_predicted_class")]
 
 
