@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 PIECE_BYTES = 1 << 20
+SEPARATOR = 512
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE_BASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
 def byte_table(is_word: Callable[[int], bool], lower: bool) -> np.ndarray:
-    """For each byte 0 where it separates words, else its value plus one, optionally with A-Z lower-cased."""
-    return np.array([0 if not is_word(b) else (b + 32 if lower and 65 <= b <= 90 else b) + 1 for b in range(256)],
-                    np.uint16)
+    """A number for each byte, optionally with A-Z lower-cased; those that separate words are SEPARATOR or more."""
+    return np.array([(b + 32 if lower and 65 <= b <= 90 else b) + (1 if is_word(b) else SEPARATOR)
+                     for b in range(256)], np.uint16)
 
 
 #: Words are runs of anything but ASCII white space.
@@ -66,6 +67,11 @@ class Words:
     ends: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    sums: np.ndarray
+
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes between given places; equal contents have equal hashes."""
+        return mix((self.sums[ends] - self.sums[starts]) * _Powers.upto(len(self.sums))[1][starts])
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,18 +90,19 @@ def find_words(column: pa.Array, table: np.ndarray) -> Words:
     data, offsets = utf8(column)
     values = table[data]
     inside = np.zeros(len(values) + 1, bool)
-    np.not_equal(values, 0, out=inside[:-1])
+    np.less(values, SEPARATOR, out=inside[:-1])
     edge = np.zeros(len(values) + 1, bool)
     edge[offsets] = True
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2] | edge[1:-1]
     closes = inside[:-1] & (~inside[1:] | edge[1:])
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-    up, down = _Powers.upto(len(values) + 1)
+    up, _ = _Powers.upto(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
+    words = Words(sums, np.searchsorted(starts, offsets), starts, ends, data, offsets, sums)
+    words.hashes = words.span_hashes(starts, ends)
+    return words
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
