@@ -95,6 +95,6 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_words": np.diff(at), "word_chars": count(starts_character & ~IS_SPACE[data]),
         "n_symbols": count(IS_SYMBOL[data]), "n_dup_lines": count(lines.repeated, lines.first),
         "n_repeat_words": count(repeated_words(words), at), "n_upper": count(IS_UPPER[data]),
-        "n_marks": count(IS_MARK[data]), "n_digits": count(IS_DIGIT[data]), "n_lines": np.diff(lines.first),
+        "n_marks": count(IS_MARK[data]), "n_lines": np.diff(lines.first),
         "n_echoes": count(np.append(words.hashes[1:] == words.hashes[:-1], False)[:len(words.hashes)], at),
     }
