@@ -130,7 +130,7 @@ def benchmark_blocks(benchmark: DataFrame, item_id: str, text: str, window: int,
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-                 window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS,
+                 item_text: str = "text", window: int = WINDOW_WORDS, block_words: int = BLOCK_WORDS,
                  keep: list[str] | None = None) -> DataFrame:
     """Documents with ``n_words`` and ``matches``: item, first word and length of each longest verbatim match.
 
@@ -164,7 +164,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     columns = [c for c in (docs.columns if keep is None else keep)]
     wanted = list(dict.fromkeys([*columns, text]))
     out, earlier = docs.select(*(f"`{c}`" for c in wanted)), None
-    for tests in benchmark_blocks(benchmark, item_id, text, window, block_words):
+    for tests in benchmark_blocks(benchmark, item_id, item_text, window, block_words):
         if earlier is not None:
             out = out.withColumn("__earlier", earlier)
         out = annotate(out, text, fields, search(tests))
