@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tidepool.llm.text_rules import (
     IS_DIGIT, IS_MARK, IS_SPACE, IS_SYMBOL, IS_UPPER, STARTS_CHARACTER, Lines, find_lines, repeated_words, running)
-from tidepool.llm.words import SPACED, annotate, field, find_words, where_computed
+from tidepool.llm.words import SPACED, annotate, field, find_words, pieces, where_computed
 from tidepool.workspace import read_table
 
 #: Labelled documents, by the order of their hashed key, that the field is fitted on.
@@ -53,11 +53,24 @@ def line_features(texts: pa.Array) -> tuple[Lines, np.ndarray, np.ndarray]:
     own = np.stack([
         np.minimum(share(IS_SYMBOL[data], n), 1), np.minimum(share(IS_MARK[data], n), 1),
         share(IS_UPPER[data], characters), share(IS_DIGIT[data], characters), *of_words,
-        lines.repeated.astype(float), np.minimum(characters / n, 20) / 10, np.log1p(lines.n_words) / 5], axis=1)
+        lines.repeated, np.minimum(characters / n, 20) / 10, np.log1p(lines.n_words) / 5],
+        axis=1, dtype=np.float32, casting="unsafe")
     before, after = np.zeros_like(own), np.zeros_like(own)
     inner = lines.text[1:] == lines.text[:-1]
     before[1:][inner], after[:-1][inner] = own[:-1][inner], own[1:][inner]
-    return lines, np.concatenate((own, before, after, np.ones((len(own), 1))), axis=1), length
+    return lines, np.concatenate((own, before, after, np.ones((len(own), 1), np.float32)), axis=1), length
+
+
+def features_in_pieces(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line of each text, features and lengths for a whole table, without large intermediate arrays."""
+    sizes, features, lengths = [], [], []
+    for batch in table.to_batches():
+        for piece in pieces(batch, "text"):
+            lines, own, length = line_features(piece.column("text"))
+            sizes.append(np.diff(lines.first))
+            features.append(own)
+            lengths.append(length)
+    return np.concatenate(([0], np.cumsum(np.concatenate(sizes)))), np.concatenate(features), np.concatenate(lengths)
 
 
 @dataclass
@@ -121,10 +134,10 @@ def fit_field(first: np.ndarray, features: np.ndarray, good: np.ndarray, steps:
     return found
 
 
-def good_share(lines: Lines, length: np.ndarray, marginal: np.ndarray) -> np.ndarray:
+def good_share(first: np.ndarray, length: np.ndarray, marginal: np.ndarray) -> np.ndarray:
     """Log odds of the length-weighted mean marginal of each text; 0 for texts without a character."""
-    weight = np.add.reduceat(length, lines.first[:-1]) if len(length) else np.zeros(0)
-    share = np.add.reduceat(length * marginal, lines.first[:-1]) / np.maximum(weight, 1) if len(length) else weight
+    weight = np.add.reduceat(length, first[:-1]) if len(length) else np.zeros(0)
+    share = np.add.reduceat(length * marginal, first[:-1]) / np.maximum(weight, 1) if len(length) else weight
     share = np.clip(share, 1e-4, 1 - 1e-4)
     return np.where(weight > 0, np.log(share / (1 - share)), 0.0)
 
@@ -162,18 +175,19 @@ def score_documents(docs: DataFrame, labels: DataFrame, usable: Column, key: str
     found, slope, offset = None, 0.0, 0.0
     if table.num_rows:
         good = table.column("label").to_numpy() == 1
-        lines, features, length = line_features(table.column("text").combine_chunks())
-        line_good = good[lines.text]
-        first = fit_field(lines.first, features, line_good, STEPS // 2)
+        first_line, features, length = features_in_pieces(table)
+        line_good = np.repeat(good, np.diff(first_line))
+        first = fit_field(first_line, features, line_good, STEPS // 2)
         alone = sigmoid(features @ first.emission)
-        found = fit_field(lines.first, features, line_good | (alone > 0.8))
-        slope, offset = fit_curve(good_share(lines, length, found.marginals(lines.first, features)), good)
+        found = fit_field(first_line, features, line_good | (alone > 0.8))
+        slope, offset = fit_curve(good_share(first_line, length, found.marginals(first_line, features)), good)
 
     def scores(texts: pa.Array) -> list:
         if found is None:
             return [pa.array(np.full(len(texts), 0.5))]
         lines, features, length = line_features(texts)
-        return [pa.array(sigmoid(slope * good_share(lines, length, found.marginals(lines.first, features)) + offset))]
+        share = good_share(lines.first, length, found.marginals(lines.first, features))
+        return [pa.array(sigmoid(slope * share + offset))]
 
     return annotate(docs, text, [field("score", T.DoubleType())], scores, keep=keep)
 
