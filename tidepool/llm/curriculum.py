@@ -12,9 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tidepool.llm.words import SPACED, annotate, field, find_words
 from tidepool.workspace import read_table
 
 #: Weight at the start and at the end of training, given to the sources in turn; their means are 5, 2 and 1.
@@ -23,10 +27,10 @@ REPEATS = 3
 BUCKETS = 1024
 
 
-def word_count(text: Column) -> Column:
-    """Number of runs of anything but ASCII white space: the places where such a run begins."""
-    plain = F.translate(text, "\t\n\x0b\x0c\r", " " * 5)
-    return F.coalesce(F.size(F.array_remove(F.split(plain, " "), "")), F.lit(0)).cast("long")
+def with_word_counts(docs: DataFrame, text: str, keep: list[str] | None = None) -> DataFrame:
+    """Documents with ``size``: the number of runs of anything but ASCII white space; 0 for null."""
+    return annotate(docs, text, [field("size", T.LongType())],
+                    lambda texts: [pa.array(np.diff(find_words(texts, SPACED).first), pa.int64())], keep=keep)
 
 
 def source_targets(sizes: DataFrame, source: str, schedules: Sequence[tuple[float, float]] = SCHEDULES,
@@ -97,7 +101,7 @@ def schedule(df: DataFrame, source: str, key: list[str], schedules: Sequence[tup
 
 def document_schedule(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in training order, with the words that the mix takes of each; those never taken come last."""
-    docs = read_table(spark, tables, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    docs = with_word_counts(read_table(spark, tables, "documents"), "text", ["doc_id", "source"])
     return (schedule(docs, "source", ["doc_id"])
             .withColumn("taken", F.col("size") * F.col("copies"))
             .select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
@@ -110,7 +114,7 @@ def mixed(docs: DataFrame, text: str = "text", source: str = "source", key: str
     The columns are those of the input, numbered meanwhile so that none clashes with the schedule's.
     """
     own = {c: f"__column{i}" for i, c in enumerate(docs.columns)}
-    sized = docs.toDF(*own.values()).withColumn("size", word_count(F.col(own[text])))
+    sized = with_word_counts(docs.toDF(*own.values()), own[text])
     plan = schedule(sized, own[source], [own[key]])
     return (plan.select(*own.values(), F.explode("positions").alias("__position"))
             .orderBy("__position", F.xxhash64(own[key])).drop("__position").toDF(*docs.columns))
