@@ -35,7 +35,7 @@ def clean_nan_tokens(text: Column) -> Column:
 
 def parse_wrapped(text: Column) -> Column:
     """VARIANT array holding the parsed body and the end marker, or null when it is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), clean_nan_tokens(text), F.lit(f',"{END_MARKER}"]')))
+    return F.try_parse_json(clean_nan_tokens(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]'))))
 
 
 def reject_reason(text: Column, wrapped: Column) -> Column:

@@ -32,9 +32,6 @@ def rmse(scored: DataFrame, prediction: str = "prediction", label: str = "label"
     return valid.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-MAX_CLUSTERS = 10_000
-
-
 def silhouette(points: DataFrame, features: Sequence[str] | str, cluster: str) -> DataFrame:
     """(points, silhouette): mean silhouette with squared Euclidean distance.
 
@@ -51,8 +48,6 @@ def silhouette(points: DataFrame, features: Sequence[str] | str, cluster: str) -
             .groupBy("_c").agg(F.sort_array(F.collect_list(F.struct("_i", "_s"))).alias("_S")))
     sizes = pts.groupBy("_c").agg(F.count(F.lit(1)).alias("_n"), F.sum("_q").alias("_Q"))
     rows = sizes.join(sums, "_c", "left").collect()
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"silhouette supports up to {MAX_CLUSTERS} clusters, got {len(rows)}")
     spark = points.sparkSession
     if not rows:
         return spark.createDataFrame([(0, None)], "points bigint, silhouette double")

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -118,26 +118,16 @@ def training_rows(df: DataFrame, spec: ModelSpec) -> DataFrame:
     return out.withColumn("label", F.col(spec.target).cast("double")) if spec.target else out
 
 
-ROWS_PER_FIT_PARTITION = 50_000
-ITERATIVE = ("logistic", "linear", "kmeans")
-
-
 def fit(spec: ModelSpec, rows: DataFrame) -> PipelineModel:
-    """Fit features and estimator on the usable rows (which this call persists).
+    """Fit features and estimator on a training part.
 
-    Iterative optimisers (logistic, linear, k-means) run one job per
-    iteration, so a small training set spread thinly over many partitions
-    mostly pays task overhead; it is merged (without a shuffle) to about one
-    partition per 50,000 rows. Forests do more work per pass and keep their
-    partitioning, as do large training sets.
+    Categories are indexed over all rows of the part, so one that occurs only
+    in incomplete rows has its slot too; everything else is fitted on the
+    usable rows, which this call persists.
     """
+    stages = [stage.fit(rows) if isinstance(stage, StringIndexer) else stage for stage in feature_stages(spec.features)]
     with persisted(training_rows(rows, spec)) as train:
-        data = train
-        if spec.kind in ITERATIVE:
-            parts = train.rdd.getNumPartitions()
-            wanted = max(1, min(parts, train.count() // ROWS_PER_FIT_PARTITION + 1))
-            data = train.coalesce(wanted) if wanted < parts else train
-        return Pipeline(stages=feature_stages(spec.features) + [estimator(spec)]).fit(data)
+        return Pipeline(stages=[*stages, estimator(spec)]).fit(train)
 
 
 def num_features(model: PipelineModel) -> int:

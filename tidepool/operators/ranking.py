@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators.joins import bounded_broadcast
 from tidepool.workspace import work_root
 
 
@@ -34,6 +33,6 @@ def positions(df: DataFrame, group: str, order: str, out: str = "position") -> D
     schema = ranged.select(group).schema.add("_pid", T.IntegerType()).add("_start", T.LongType())
     offsets = spark.createDataFrame(starts, schema)
     within = Window.partitionBy(group, "_pid").orderBy(order)
-    numbered = ranged.join(bounded_broadcast(offsets), [group, "_pid"]).withColumn(
+    numbered = ranged.join(offsets, [group, "_pid"]).withColumn(
         out, (F.col("_start") + F.row_number().over(within)).cast("int"))
     return numbered.drop("_pid", "_start")

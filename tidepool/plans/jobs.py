@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import evaluation, features, models, prepare, profiling, segments, splits
-from tidepool.operators.joins import bounded_broadcast
 from tidepool.operators.models import DENSITY_MODEL, ENERGY_MODEL, PEAK_MODEL, TRAFFIC_PARTS
 from tidepool.operators.requests import HOME_ENDPOINTS, TRAFFIC_ENDPOINTS, request_coerce
 from tidepool.plans import home_models, ingest, traffic_models
@@ -245,8 +244,8 @@ def home_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     cols = [("prediction", "double"), ("label", "string"), ("probability", "double"), ("_segment", "int")]
     scored = _score_requests(coerced, scorers, cols)
-    notes = bounded_broadcast(read_table(spark, tables_dir, "segment_notes").select(
-        F.col("segment_id").alias("_segment"), F.col("description").alias("_note")))
+    notes = read_table(spark, tables_dir, "segment_notes").select(
+        F.col("segment_id").alias("_segment"), F.col("description").alias("_note"))
     described = scored.join(notes, "_segment", "left")
     answered_segment = (F.col("endpoint") == "segment") & F.col("error").isNull()
     return described.select(

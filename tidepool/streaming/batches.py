@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,8 @@ from tidepool.streaming.source import read_feed_stream, run_until_drained
 from tidepool.workspace import path_exists
 
 OFFSET_BUCKET = 1 << 20
+#: What the CSV reader gives for a quoted empty text, which it would else confuse with null.
+EMPTY_TEXT = "\u241Eempty\u241E"
 
 
 class FeedLander:
@@ -47,21 +49,39 @@ class FeedLander:
         self.batch_size = int(batch_size)
 
     # -- column lock ---------------------------------------------------------------------------
-    def lock(self, spark: SparkSession, classified: DataFrame | None = None) -> list[str]:
+    def lock(self, spark: SparkSession, classified: DataFrame | None = None) -> list[str] | None:
+        """Keys of the first accepted message; none are stored, and None is returned, until there is one."""
         path = f"{self.out_dir}/_lock"
         if not path_exists(spark, f"{path}/_SUCCESS"):
             if classified is None:
-                return []
+                return None
             first = (classified.where(F.col(feeds._REASON).isNull())
                      .agg(F.min_by("value", F.struct("topic_partition", "msg_offset")).alias("value")))
+            if first.first().value is None:
+                return None
             keys = first.select(F.posexplode(js.object_keys(F.col("value"))).alias("pos", "key"))
             keys.select((F.col("pos") + 1).cast("int").alias("position"), "key").coalesce(1) \
                 .write.mode("overwrite").parquet(path)
         return [r.key for r in spark.read.parquet(path).orderBy("position").collect()]
 
-    def locked_fields(self, keys: Sequence[str]) -> list[Field]:
+    def locked_fields(self, keys: Sequence[str] | None) -> list[Field]:
         known = {f.key: f for f in self.fields}
-        return [known.get(k, Field(k, snake_case(k), "string")) for k in keys]
+        return [known.get(k, Field(k, snake_case(k), "string")) for k in keys or ()]
+
+    def land_records(self, spark: SparkSession, classified: DataFrame, keys: Sequence[str], epoch: int) -> None:
+        fields = self.locked_fields(keys)
+        accepted = feeds.decode_classified(classified, fields)
+        numbered = self.number(accepted, self.prior_counts(spark, epoch))
+        records = numbered.select("topic_partition", "batch_id", F.lit(epoch).alias("epoch"), "msg_offset",
+                                  *[F.col(f.column).alias(f.key) for f in fields])
+        # One task per batch (a batch never exceeds N rows), so one file per batch and epoch.
+        (records.repartition("topic_partition", "batch_id")
+         .sortWithinPartitions("topic_partition", "batch_id", "msg_offset")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("header", True).option("nullValue", "")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .partitionBy("topic_partition", "batch_id", "epoch")
+         .csv(f"{self.out_dir}/records"))
 
     # -- numbering -----------------------------------------------------------------------------
     def prior_counts(self, spark: SparkSession, epoch: int) -> DataFrame:
@@ -95,19 +115,8 @@ class FeedLander:
         classified = feeds.classify(feeds.spread(batch)).persist()
         try:
             keys = self.lock(spark, classified)
-            fields = self.locked_fields(keys)
-            accepted = feeds.decode_classified(classified, fields)
-            numbered = self.number(accepted, self.prior_counts(spark, epoch))
-            records = numbered.select("topic_partition", "batch_id", F.lit(epoch).alias("epoch"), "msg_offset",
-                                      *[F.col(f.column).alias(f.key) for f in fields])
-            # One task per batch (a batch never exceeds N rows), so one file per batch and epoch.
-            (records.repartition("topic_partition", "batch_id")
-             .sortWithinPartitions("topic_partition", "batch_id", "msg_offset")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .option("header", True).option("nullValue", "")
-             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-             .partitionBy("topic_partition", "batch_id", "epoch")
-             .csv(f"{self.out_dir}/records"))
+            if keys is not None:
+                self.land_records(spark, classified, keys, epoch)
             (classified.where(F.col(feeds._REASON).isNotNull())
              .select("topic_partition", "msg_offset", F.col(feeds._REASON).alias("reason"), "value")
              .write.mode("overwrite").parquet(f"{self.out_dir}/rejects/epoch={epoch}"))
@@ -137,6 +146,11 @@ def batch_schema(fields: Sequence[Field]) -> T.StructType:
                         + [T.StructField(f.key, feeds.spark_type(f.kind)) for f in fields])
 
 
+def as_sent(column: Column, kind: str) -> Column:
+    """Landed text with the marker for empty text turned back; null stays null."""
+    return F.when(column == EMPTY_TEXT, "").otherwise(column) if kind == "string" else column
+
+
 def read_batches(spark: SparkSession, out_dir: str, fields: Sequence[Field]) -> DataFrame:
     """The landed records read back with their declared types, partition and batch number.
 
@@ -144,9 +158,10 @@ def read_batches(spark: SparkSession, out_dir: str, fields: Sequence[Field]) ->
     are in another order fails instead of being mislabelled.
     """
     df = (spark.read.schema(batch_schema(fields)).option("header", True).option("enforceSchema", False)
-          .option("nullValue", "").option("mode", "FAILFAST").csv(f"{out_dir.rstrip('/')}/records"))
+          .option("multiLine", True).option("nullValue", "").option("emptyValue", EMPTY_TEXT)
+          .option("mode", "FAILFAST").csv(f"{out_dir.rstrip('/')}/records"))
     return df.select(F.col("topic_partition").cast("int").alias("topic_partition"), "msg_offset",
-                     *[F.col(f"`{f.key}`").alias(f.column) for f in fields],
+                     *[as_sent(F.col(f"`{f.key}`"), f.kind).alias(f.column) for f in fields],
                      F.col("batch_id").cast("int").alias("batch_id"), F.col("epoch").cast("int").alias("epoch"))
 
 
