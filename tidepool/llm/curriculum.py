@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.llm.components import written
 from tidepool.llm.words import SPACED, annotate, field, find_words
 from tidepool.workspace import read_table
 
@@ -101,7 +102,8 @@ def schedule(df: DataFrame, source: str, key: list[str], schedules: Sequence[tup
 
 def document_schedule(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in training order, with the words that the mix takes of each; those never taken come last."""
-    docs = with_word_counts(read_table(spark, tables, "documents"), "text", ["doc_id", "source"])
+    # the schedule reads sizes several times, the texts only once
+    docs = written(with_word_counts(read_table(spark, tables, "documents"), "text", ["doc_id", "source"]), "sizes")
     return (schedule(docs, "source", ["doc_id"])
             .withColumn("taken", F.col("size") * F.col("copies"))
             .select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
