@@ -31,3 +31,12 @@ def test_bare_nan_is_no_object(spark):
     df = spark.createDataFrame([("NaN",), ('{"a": NaN}',), ("null",), ("nope",)], "v string")
     reasons = [r[0] for r in df.select(js.reject_reason(F.col("v"), js.parse_wrapped(F.col("v")))).collect()]
     assert reasons == ["not_object", None, "not_object", "not_json"]
+
+
+def test_first_message_with_a_quote_in_a_key(spark):
+    out = run_folder(spark, "edges")
+    lander = FeedLander(out, FIELDS, 10)
+    body = {"City": "x", "driver's `note`": "late, again"}
+    lander(spark.createDataFrame([(0, 0, json.dumps(body), None)], FEED), 0)
+    landed = read_batches(spark, out, landed_fields(spark, out, FIELDS)).collect()
+    assert [(r.city, r.driver_s_note) for r in landed] == [("x", "late, again")]

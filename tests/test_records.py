@@ -1,5 +1,8 @@
 """Feed decoding: typed records and rejects partition the feed exactly."""
 
+import contextlib
+import json
+
 import pytest
 from oracle import duck, duck_rows, rows_of
 
@@ -38,9 +41,22 @@ def test_edge_messages(spark):
                        16: js.REASON_NOT_JSON}
 
 
-def test_first_object_keys_keep_text_order(spark):
-    # Made-up messages; the lowest partition's first accepted one fixes the keys.
-    msgs = [(1, 0, '{"z": 1, "a": 2}'), (0, 5, 'oops'), (0, 7, '{"b": NaN, "A b": 1}')]
-    feed = spark.createDataFrame([(p, o, m, None) for p, o, m in msgs], feeds.FEED_SCHEMA)
-    got = [(r.position, r.column_name) for r in feeds.first_object_keys(feed).collect()]
-    assert got == [(1, "b"), (2, "A b")]
+def test_decoding_agrees_with_the_json_module(spark):
+    # Made-up messages with NaN inside and outside text, repeated keys and awkward key names.
+    msgs = ['{"k": "x, NaN, y"}', '{"k": "a", "k": "b"}', '{"k": [NaN, "NaN,"], "it\'s": "q"}', 'NaN', '{"k": NaNs}',
+            '{"k": "say \\"NaN\\", NaN"}', '{"it\'s": "why?", "k": NaN}', '{"what?": "a\\\\", "k": "NaN"}',
+            '{"k": "' + "long text, NaN, " * 20_000 + '"}']
+    keys = ("k", "it's", "what?")
+    expected = {}
+    for i, m in enumerate(msgs):
+        with contextlib.suppress(ValueError):
+            body = json.loads(m, parse_constant=lambda _: None)
+            if isinstance(body, dict):
+                expected[i] = tuple(v if isinstance(v := body.get(k), str) else None for k in keys)
+    feed = spark.createDataFrame([(0, i, m, None) for i, m in enumerate(msgs)], feeds.FEED_SCHEMA)
+    fields = [feeds.Field(k, f"c{i}", "string") for i, k in enumerate(keys)]
+    got = {r.msg_offset: (r.c0, r.c1, r.c2) for r in feeds.decode_records(feed, fields).collect()}
+    assert got.pop(2)[1] == expected.pop(2)[1] == "q"
+    assert got == expected
+    assert {r.msg_offset: r.reason for r in feeds.reject_messages(feed).collect()} == {
+        3: js.REASON_NOT_OBJECT, 4: js.REASON_NOT_JSON}

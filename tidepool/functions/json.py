@@ -12,11 +12,16 @@ text that closes the array early (``{..}]x``) leaves no end marker at all.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A bare NaN token in value position: after ':' '[' or ',' and before ',' '}' or ']'.
-NAN_TOKEN_PATTERN = r"(?<=[:\[,])(\s*)NaN(?=\s*[,}\]])"
+# Text up to the next NaN outside a string; each match starts where the last one ended, so strings are passed whole.
+NAN_TOKEN_PATTERN = r'(?s)(\G(?:[^"N]++|"(?:[^"\\]++|\\.)*+"|N(?!aN\b))*+)NaN\b'
+
+# Keys that a VARIANT path can hold as they are; others are looked up in a map.
+PLAIN_KEY = re.compile(r"\w(?:[\w -]*\w)?", re.ASCII)
 
 # Marker appended after the body; a body is one value only if the marker is element 1.
 END_MARKER = "\u241Eend-of-message\u241E"
@@ -49,11 +54,11 @@ def reject_reason(text: Column, wrapped: Column) -> Column:
             .when(~text.rlike(r"^[ \t\r\n]*\{"), F.lit(REASON_NOT_OBJECT)))
 
 
-def key_path(key: str) -> str:
-    """VARIANT path of a top-level key of the wrapped document."""
-    if "'" in key:
-        raise ValueError(f"JSON key {key!r} holds a quote and cannot be addressed")
-    return f"$[0]['{key}']"
+def field_variant(wrapped: Column, key: str, kind: str) -> Column:
+    """One top-level key of the wrapped document, read as a Spark type."""
+    if PLAIN_KEY.fullmatch(key):
+        return F.try_variant_get(wrapped, f"$[0]['{key}']", kind)
+    return F.try_variant_get(F.try_variant_get(wrapped, "$[0]", "map<string,variant>")[key], "$", kind)
 
 
 def field_value(wrapped: Column, key: str, kind: str) -> Column:
@@ -63,18 +68,17 @@ def field_value(wrapped: Column, key: str, kind: str) -> Column:
     convert; integer kinds truncate toward zero; anything else is null. NaN
     and absent keys give null.
     """
-    path = key_path(key)
     if kind == "string":
-        return F.try_variant_get(wrapped, path, "string")
+        return field_variant(wrapped, key, "string")
     if kind == "double":
-        v = F.try_variant_get(wrapped, path, "double")
+        v = field_variant(wrapped, key, "double")
         return F.when(~F.isnan(v), v)
     if kind in ("int", "bigint"):
         # decimal(38,18) reads numbers and numeric text exactly; the cast truncates.
-        return F.try_variant_get(wrapped, path, "decimal(38,18)").try_cast(kind)
+        return field_variant(wrapped, key, "decimal(38,18)").try_cast(kind)
     raise ValueError(f"unknown field kind {kind!r}")
 
 
 def object_keys(text: Column) -> Column:
-    """Keys of a JSON object body in the order they are written."""
-    return F.json_object_keys(clean_nan_tokens(text))
+    """Keys of a JSON object body in the order they are written, each once."""
+    return F.array_distinct(F.json_object_keys(clean_nan_tokens(text)))

@@ -33,7 +33,7 @@ def snake_case(name: str) -> str:
 
 def strip_edges(text: Column) -> Column:
     """Remove white space and zero-width characters at both ends."""
-    edge = f"(\\s|{ZERO_WIDTH_CLASS})+"
+    edge = f"(?U)(\\s|{ZERO_WIDTH_CLASS})+"
     return F.regexp_replace(text, f"^{edge}|{edge}$", "")
 
 
@@ -50,5 +50,5 @@ def normalise_label(text: Column) -> Column:
     collapsed to one space, lower-cased.
     """
     t = F.regexp_replace(nfc(text), ZERO_WIDTH_CLASS, "")
-    t = F.regexp_replace(F.regexp_replace(t, "^\\s+|\\s+$", ""), "\\s+", " ")
+    t = F.regexp_replace(F.regexp_replace(t, "(?U)^\\s+|\\s+$", ""), "(?U)\\s+", " ")
     return F.lower(t)

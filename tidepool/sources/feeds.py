@@ -89,7 +89,12 @@ def spark_type(kind: str) -> T.DataType:
 
 
 def classify(feed: DataFrame) -> DataFrame:
-    """The feed with its parsed document (``_doc``) and reject reason (``_reason``)."""
+    """The feed with its parsed document (``_doc``) and reject reason (``_reason``).
+
+    An object that repeats a key keeps the last value. Spark takes this from a
+    session setting, which is made here.
+    """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (feed.select("topic_partition", "msg_offset", "value", js.parse_wrapped(F.col("value")).alias(_DOC))
             .withColumn(_REASON, js.reject_reason(F.col("value"), F.col(_DOC))))
 
@@ -141,19 +146,6 @@ def reject_messages(feed: DataFrame) -> DataFrame:
     return reject_messages_of(classify(feed))
 
 
-def first_object_keys(feed: DataFrame) -> DataFrame:
-    """Keys of the first accepted message (lowest partition, then offset), in text order.
-
-    One global aggregate (partial per task, then one row), then the keys of
-    that single message: (position, column_name).
-    """
-    first = (classify(feed)
-             .agg(F.min_by(F.when(F.col(_REASON).isNull(), F.col("value")),
-                           F.when(F.col(_REASON).isNull(), F.struct("topic_partition", "msg_offset"))).alias("value")))
-    return first.select(F.posexplode(js.object_keys(F.col("value"))).alias("pos", "column_name")).select(
-        (F.col("pos") + 1).cast("int").alias("position"), "column_name")
-
-
 def traffic_records(feed: DataFrame) -> DataFrame:
     """Typed traffic observations: the shared input of every traffic job."""
     return decode_records(feed, TRAFFIC_FIELDS)

@@ -161,7 +161,7 @@ def read_batches(spark: SparkSession, out_dir: str, fields: Sequence[Field]) ->
           .option("multiLine", True).option("nullValue", "").option("emptyValue", EMPTY_TEXT)
           .option("mode", "FAILFAST").csv(f"{out_dir.rstrip('/')}/records"))
     return df.select(F.col("topic_partition").cast("int").alias("topic_partition"), "msg_offset",
-                     *[as_sent(F.col(f"`{f.key}`"), f.kind).alias(f.column) for f in fields],
+                     *[as_sent(F.col("`" + f.key.replace("`", "``") + "`"), f.kind).alias(f.column) for f in fields],
                      F.col("batch_id").cast("int").alias("batch_id"), F.col("epoch").cast("int").alias("epoch"))
 
 
