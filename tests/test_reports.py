@@ -1,5 +1,7 @@
 """Record reports and profiles against SQL, plus small hand-made edge cases."""
 
+from decimal import Decimal
+
 import pytest
 from oracle import duck, duck_rows, rows_of
 
@@ -83,3 +85,25 @@ def test_positions_match_a_window(spark):
     w = Window.partitionBy("g").orderBy("o")
     want = {(r.g, r.o): r.p for r in df.withColumn("p", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_value_domain_keeps_every_number_exact(spark):
+    numbers = [0.0012345678901234567, 0.001234567890123456, 1.5e-20, 2.5e-20, 0.0, 23.0, -1.25e-7, 1e7, 123456789.125,
+               -3e22, 0.1, None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(numbers * 2)], "at int, x double")
+    rows = profiling.profile_value_domain(df, ["x"], ["at"]).orderBy("position").collect()
+    assert {r.distinct_values for r in rows} == {len(numbers)}
+    assert [r.value for r in rows] == [x if x is None else plain(x) for x in numbers]
+
+
+def test_distinct_sample_counts_beyond_the_sample(spark):
+    df = spark.createDataFrame([(i, None if i == 1 else f"v{i % 30:02}", i / 8) for i in range(90)], "at int, t string, x double")
+    rows = profiling.profile_distinct_sample(df, ["t", "x", "gone"], ["at"], 3).collect()
+    assert sorted((r.column_name, r.position, r.value, r.distinct_count) for r in rows if r.found) == [
+        ("t", 1, "v00", 30), ("t", 2, None, 30), ("t", 3, "v02", 30),
+        ("x", 1, "0.0", 90), ("x", 2, "0.125", 90), ("x", 3, "0.25", 90)]
+
+
+def plain(x: float) -> str:
+    text = format(Decimal(repr(x)), "f")
+    return text if "." in text else text + ".0"

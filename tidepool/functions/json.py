@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Text up to the next NaN outside a string; each match starts where the last one ended, so strings are passed whole.
@@ -32,6 +32,11 @@ REASON_NOT_JSON = "not_json"
 REASON_NOT_OBJECT = "not_object"
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let objects that repeat a key parse, with the key's last value; Spark takes this from the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def clean_nan_tokens(text: Column) -> Column:
     """Rewrite bare NaN tokens (outside strings) as JSON null."""
     return F.when(F.instr(text, "NaN") > 0,

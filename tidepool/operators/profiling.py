@@ -25,18 +25,23 @@ def _is_numeric(dt: T.DataType) -> bool:
     return isinstance(dt, NUMERIC_TYPES)
 
 
-def number_text(x: Column, dt: T.DataType) -> Column:
-    """A number as text in plain decimal form that reads back exactly (null stays null).
+FLOATING_TYPES = (T.DoubleType, T.FloatType)
 
-    Integers print as digits; doubles print their shortest decimal digits
-    without an exponent, with at least one fractional digit (``23.0``).
+
+def number_text(x: Column) -> Column:
+    """A floating-point number in plain decimal form, with the fewest digits that read back exactly.
+
+    Whole numbers keep one fractional digit (``23.0``). Spark writes very small
+    and very large numbers with an exponent, which is turned into zeros here.
     """
-    if isinstance(dt, (T.DoubleType, T.FloatType)):
-        plain = x.try_cast("decimal(38,18)").cast("string")
-        plain = F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?)0+$", "$1"), r"\.$", ".0")
-        return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), x.cast("string")).otherwise(
-            F.coalesce(plain, x.cast("string")))
-    return x.cast("string")
+    text = x.cast("string")
+    sign, first, rest, exponent = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+?)0*E(-?\d+)$", i) for i in range(1, 5))
+    power = exponent.try_cast("int")
+    digits = F.when(rest == "0", "").otherwise(rest)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), first, digits)
+    fraction = F.substring(digits, power + 1, F.length(digits))
+    large = F.concat(sign, first, F.rpad(digits, power, "0"), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    return F.when(power < 0, small).when(power > 0, large).otherwise(text)
 
 
 def _unpivot(df: DataFrame, columns: Sequence[str], value: callable, keep: Sequence[str] = ()) -> DataFrame:
@@ -168,17 +173,30 @@ def profile_missing(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def _first_seen_values(df: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Distinct (column_name, value) pairs, null included, with the order key where first seen."""
+    """Distinct values per column, null included, with the order key where first seen.
+
+    A floating-point value is held in ``num`` alone, any other in ``text``, with
+    ``num`` beside it for numbers; :func:`_value_text` gives either as text.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
 
     def value(c: str) -> Column:
-        num = F.col(c).cast("double") if _is_numeric(types[c]) else F.lit(None).cast("double")
-        return F.struct(number_text(F.col(c), types[c]).alias("text"), num.alias("num"))
+        text = F.lit(None) if isinstance(types[c], FLOATING_TYPES) else F.col(c)
+        num = F.col(c) if _is_numeric(types[c]) else F.lit(None)
+        return F.struct(text.cast("string").alias("text"), num.cast("double").alias("num"))
 
     first = F.struct(*[F.col(o) for o in order])
     long = _unpivot(df.select(*columns, first.alias("_seen")), columns, value, keep=("_seen",))
-    return (long.groupBy("column_name", F.col("value.text").alias("value"))
-            .agg(F.min("_seen").alias("first_seen"), F.max("value.num").alias("num")))
+    return (long.groupBy("column_name", F.col("value.text").alias("text"), F.col("value.num").alias("num"))
+            .agg(F.min("_seen").alias("first_seen")))
+
+
+def _value_text(df: DataFrame) -> Column:
+    """Text of a value found by :func:`_first_seen_values` in a table."""
+    single = [f.name for f in df.schema.fields if isinstance(f.dataType, T.FloatType)]
+    number = F.when(F.col("column_name").isin(single), number_text(F.col("num").cast("float"))).otherwise(
+        number_text(F.col("num"))) if single else number_text(F.col("num"))
+    return F.coalesce("text", number)
 
 
 def profile_value_domain(df: DataFrame, columns: Sequence[str], order: Sequence[str],
@@ -209,7 +227,7 @@ def profile_value_domain(df: DataFrame, columns: Sequence[str], order: Sequence[
         for p in parts[1:]:
             listed = listed.unionByName(p)
         # Written to the checkpoint folder so the result no longer needs the cached table.
-        listed = listed.select("column_name", "position", "value").checkpoint()
+        listed = listed.select("column_name", "position", _value_text(df).alias("value")).checkpoint()
     summary = df.sparkSession.createDataFrame(
         [(c, stats[c]["distinct_values"], c in complete,
           None if c in complete else _format_number(stats[c]["min_num"], types[c]),
@@ -220,7 +238,7 @@ def profile_value_domain(df: DataFrame, columns: Sequence[str], order: Sequence[
 
 
 def _format_number(x: float | None, dt: T.DataType) -> str | None:
-    """Text of a column minimum or maximum, by the same rule as :func:`number_text`."""
+    """Text of a column minimum or maximum, in the form of :func:`number_text`."""
     if x is None:
         return None
     if not isinstance(dt, (T.DoubleType, T.FloatType)):
@@ -244,14 +262,13 @@ def profile_distinct_sample(df: DataFrame, columns: Sequence[str], order: Sequen
     parts = []
     if present:
         distinct = _first_seen_values(df, present, order)
-        by_column = Window.partitionBy("column_name")
-        head = (distinct.select("column_name", "value",
-                                F.row_number().over(by_column.orderBy("first_seen")).alias("position"),
-                                F.count("value").over(by_column).alias("distinct_count"))
-                .where(F.col("position") <= n))
-        parts.append(head.select(
+        rank = F.row_number().over(Window.partitionBy("column_name").orderBy("first_seen"))
+        head = distinct.withColumn("position", rank).where(F.col("position") <= n)
+        counts = distinct.groupBy("column_name").agg(
+            F.count(F.coalesce("text", F.col("num").cast("string"))).alias("distinct_count"))
+        parts.append(head.join(counts, "column_name").select(
             "column_name", F.lit(True).alias("found"), F.col("position").cast("int").alias("position"),
-            "value", F.col("distinct_count").cast("bigint").alias("distinct_count")))
+            _value_text(df).alias("value"), "distinct_count"))
     if absent:
         parts.append(spark.createDataFrame([(c, False, None, None, None) for c in absent], out_schema))
     if not parts:

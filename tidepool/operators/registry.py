@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.workspace import path_exists, qualified
+
 HOME_MODEL_NAMES = ("efficiency_model", "malfunction_model", "clustering_model")
 
 
@@ -23,8 +26,11 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             .select("path", F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes")))
 
 
-def model_directories(listing: DataFrame, names: Sequence[str] = HOME_MODEL_NAMES) -> DataFrame:
-    """(model_name, set_id, complete) per numbered model directory in a listing."""
+def model_directories(listing: DataFrame, names: Sequence[str] = HOME_MODEL_NAMES,
+                      root: str | None = None) -> DataFrame:
+    """(model_name, set_id, complete) per numbered model directory in a listing, if given only directly under a root."""
+    if root is not None:
+        listing = listing.where(F.regexp_extract("path", rf"^(.*)/({'|'.join(names)})_set_[^/]+/", 1) == root)
     alt = "|".join(names)
     pattern = rf"^(.*)/({alt})_set_([^/]+)(/.*)?$"
     parts = listing.select(
@@ -36,9 +42,9 @@ def model_directories(listing: DataFrame, names: Sequence[str] = HOME_MODEL_NAME
             .agg(F.max(F.col("rest").startswith("/metadata/")).alias("complete")))
 
 
-def latest_sets(listing: DataFrame, names: Sequence[str] = HOME_MODEL_NAMES) -> DataFrame:
+def latest_sets(listing: DataFrame, names: Sequence[str] = HOME_MODEL_NAMES, root: str | None = None) -> DataFrame:
     """Per model: highest set number, whether it is complete, and the newest set complete for all."""
-    dirs = model_directories(listing, names)
+    dirs = model_directories(listing, names, root)
     per_model = dirs.groupBy("model_name").agg(F.max("set_id").alias("latest_set"),
                                               F.max_by("complete", "set_id").alias("available"))
     complete_all = (dirs.where("complete").groupBy("set_id")
@@ -52,6 +58,22 @@ def latest_sets(listing: DataFrame, names: Sequence[str] = HOME_MODEL_NAMES) ->
                     F.col("latest_complete_set").cast("int").alias("latest_complete_set")))
 
 
+def load_models(spark: SparkSession, root: str, names: Sequence[str],
+                set_id: int | None = None) -> dict[str, PipelineModel | None]:
+    """The saved models of these names, of a numbered set if one is given; None for each that is missing."""
+    suffix = "" if set_id is None else f"_set_{set_id}"
+    paths = {name: f"{root}/{name}{suffix}" for name in names}
+    return {name: PipelineModel.load(p) if path_exists(spark, f"{p}/metadata") else None for name, p in paths.items()}
+
+
+def load_latest_set(spark: SparkSession, root: str, names: Sequence[str] = HOME_MODEL_NAMES,
+                    ) -> tuple[int | None, dict[str, PipelineModel | None]]:
+    """Number and models of the newest set under a root that holds them all; (None, no models) without one."""
+    found = (latest_sets(list_files(spark, root), names, qualified(spark, root)).first().latest_complete_set
+             if path_exists(spark, root) else None)
+    return found, dict.fromkeys(names) if found is None else load_models(spark, root, names, found)
+
+
 # Newest set per smart-home model from a file listing `model_sets`.
 MODEL_LATEST_SET_SQL = r"""
 WITH parts AS (

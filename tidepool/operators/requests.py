@@ -45,7 +45,7 @@ EMPTY_BODY = "empty_body"
 
 
 def _present(doc: Column, key: str) -> Column:
-    return F.try_variant_get(doc, js.key_path(key), "variant").isNotNull()
+    return js.field_variant(doc, key, "variant").isNotNull()
 
 
 def _value_and_bad(doc: Column, f: Field) -> tuple[Column, Column]:
@@ -83,6 +83,7 @@ def request_coerce(requests: DataFrame, body: str = "body", endpoint: str = "end
     Requests are split by schema (traffic or smart home), each group is
     projected with its own small expression, and the groups are appended.
     """
+    js.keep_last_of_repeated_keys(requests.sparkSession)
     parsed = requests.select(key, endpoint, js.parse_wrapped(F.col(body)).alias("_doc"), F.col(body).alias("_b"))
     ep = F.col(endpoint)
     traffic = _coerce_group(parsed.where(ep.isin(list(TRAFFIC_ENDPOINTS))), TRAFFIC_FIELDS, key, endpoint)

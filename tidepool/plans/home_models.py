@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import evaluation, features, models, registry, requests, splits
+from tidepool.operators import evaluation, features, models, registry, requests, segments, splits
 from tidepool.operators.models import ModelSpec
 from tidepool.plans.records import home_records
 from tidepool.workspace import persisted, read_table, run_folder
@@ -98,6 +98,15 @@ def save_and_load(model: PipelineModel, root: str, name: str, set_id: int | None
     return PipelineModel.load(path)
 
 
+def train_set(records: DataFrame, root: str, set_id: int) -> None:
+    """Fit the three smart-home models and save them as one numbered set under a root."""
+    fitted = {"efficiency_model": _split_fit(records, models.efficiency_model(100))[0],
+              "malfunction_model": _split_fit(records, models.malfunction_model(200))[0],
+              "clustering_model": fit_segments(records, 300)[0]}
+    for name, model in fitted.items():
+        model.write().save(f"{root}/{name}_set_{set_id}")
+
+
 def efficiency_output(scored: DataFrame) -> list:
     cls = F.col("prediction").try_cast("int")
     return [cls.alias("predicted_efficiency_class"),
@@ -141,3 +150,14 @@ def score_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every prediction request projected onto its model's typed input schema."""
     return requests.request_coerce(read_table(spark, tables_dir, "score_requests"))
+
+
+def home_device_energy_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy use and usage hours per device type, with the type's share of each device segment."""
+    path = run_folder(spark, "segment-shares")
+    with persisted(home_records(spark, tables_dir)) as records:
+        model, clustered = fit_segments(records)
+        k = model.stages[-1].getK()
+        segments.shares_by_type(clustered, k).write.parquet(path)
+    return segments.profile_by_type(home_records(spark, tables_dir), ("energy_consumption", "usage_hours_per_day"),
+                                    spark.read.parquet(path), k)

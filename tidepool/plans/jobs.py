@@ -7,11 +7,10 @@ a scheduled job would.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators import evaluation, features, models, prepare, profiling, segments, splits
+from tidepool.operators import evaluation, features, models, prepare, profiling, registry, segments, splits
 from tidepool.operators.models import DENSITY_MODEL, ENERGY_MODEL, PEAK_MODEL, TRAFFIC_PARTS
 from tidepool.operators.requests import HOME_ENDPOINTS, TRAFFIC_ENDPOINTS, request_coerce
 from tidepool.plans import home_models, ingest, traffic_models
@@ -167,6 +166,13 @@ def home_segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "description", "column_name", "mean", "std", "min", "max", "p25", "p50", "p75"))
 
 
+def _coerced(spark: SparkSession, requests: DataFrame, endpoints: tuple[str, ...]) -> DataFrame:
+    """Requests of these endpoints with typed inputs, written once, as each endpoint's model reads them."""
+    path = run_folder(spark, "coerced-requests")
+    request_coerce(requests.where(F.col("endpoint").isin(list(endpoints)))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _score_requests(coerced: DataFrame, scorers: dict, out_cols: list[tuple[str, str]]) -> DataFrame:
     """Score each endpoint's valid requests with its model; keep every request exactly once."""
     parts = []
@@ -187,68 +193,75 @@ def _score_requests(coerced: DataFrame, scorers: dict, out_cols: list[tuple[str,
     return out
 
 
-def traffic_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer every traffic request with the saved model its endpoint names (each loaded once)."""
-    root = run_folder(spark, "traffic-serving")
-    records = splits.split_three_way(traffic_records(spark, tables_dir))
-    loaded = {}
-    with persisted(records) as rows:
-        fitted = traffic_models.fit_traffic_models(rows)
-    for spec in (DENSITY_MODEL, PEAK_MODEL, ENERGY_MODEL):
-        fitted[spec.name].write().overwrite().save(f"{root}/{spec.name}")
-        loaded[spec.name] = PipelineModel.load(f"{root}/{spec.name}")
-    requests = read_table(spark, tables_dir, "score_requests").where(F.col("endpoint").isin(list(TRAFFIC_ENDPOINTS)))
-    coerced = request_coerce(requests)
+def answer_traffic_requests(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """Answer traffic requests with the models saved under a root; nothing is trained.
+
+    Each model is loaded once. Requests whose model is missing get the error ``model_unavailable``.
+    """
+    saved = registry.load_models(spark, root, (DENSITY_MODEL.name, PEAK_MODEL.name, ENERGY_MODEL.name))
     none = F.lit(None)
     scorers = {
-        "traffic_density": (loaded[DENSITY_MODEL.name], lambda s: [
+        "traffic_density": (saved[DENSITY_MODEL.name], lambda s: [
             F.round("prediction", 4).alias("prediction"), none.cast("string").alias("label"),
             none.cast("double").alias("probability")]),
-        "energy_consumption": (loaded[ENERGY_MODEL.name], lambda s: [
+        "energy_consumption": (saved[ENERGY_MODEL.name], lambda s: [
             F.round("prediction", 4).alias("prediction"), none.cast("string").alias("label"),
             none.cast("double").alias("probability")]),
-        "peak_hour": (loaded[PEAK_MODEL.name], lambda s: [
+        "peak_hour": (saved[PEAK_MODEL.name], lambda s: [
             F.col("prediction").alias("prediction"),
             models.class_label(F.col("prediction"), models.PEAK_LABELS).alias("label"),
             F.round(models.probability_of_prediction(), 4).alias("probability")]),
     }
-    return _score_requests(coerced, scorers, [("prediction", "double"), ("label", "string"), ("probability", "double")])
+    return _score_requests(_coerced(spark, requests, TRAFFIC_ENDPOINTS), scorers,
+                           [("prediction", "double"), ("label", "string"), ("probability", "double")])
 
 
-def home_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer every smart-home request with the newest complete model set (each model loaded once)."""
-    set_id = home_models.latest_complete_set(spark, tables_dir)
-    root = run_folder(spark, "home-serving")
-    with persisted(home_models.home_records(spark, tables_dir)) as records:
-        eff, _ = home_models._split_fit(records, models.efficiency_model(100))
-        mal, _ = home_models._split_fit(records, models.malfunction_model(200))
-        seg, _ = home_models.fit_segments(records, 300)
-    eff = home_models.save_and_load(eff, root, "efficiency_model", set_id)
-    mal = home_models.save_and_load(mal, root, "malfunction_model", set_id)
-    seg = home_models.save_and_load(seg, root, "clustering_model", set_id)
-    requests = read_table(spark, tables_dir, "score_requests").where(F.col("endpoint").isin(list(HOME_ENDPOINTS)))
-    coerced = request_coerce(requests)
+def traffic_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save the three traffic models, then answer every traffic request with the saved ones."""
+    root = run_folder(spark, "traffic-serving")
+    with persisted(splits.split_three_way(traffic_records(spark, tables_dir))) as rows:
+        for name, model in traffic_models.fit_traffic_models(rows).items():
+            model.write().save(f"{root}/{name}")
+    return answer_traffic_requests(spark, root, read_table(spark, tables_dir, "score_requests"))
+
+
+def answer_home_requests(spark: SparkSession, root: str, requests: DataFrame, notes: DataFrame) -> DataFrame:
+    """Answer smart-home requests with the newest complete model set saved under a root; nothing is trained.
+
+    Each model is loaded once. Without a complete set, valid requests get the error ``model_unavailable``.
+    """
+    set_id, saved = registry.load_latest_set(spark, root)
     none = F.lit(None)
     no_segment = none.cast("int").alias("_segment")
     scorers = {
-        "efficiency": (eff, lambda s: [
+        "efficiency": (saved["efficiency_model"], lambda s: [
             F.col("prediction").alias("prediction"),
             models.class_label(F.col("prediction"), models.EFFICIENCY_LABELS).alias("label"),
             models.probability_of_prediction().alias("probability"), no_segment]),
-        "malfunction": (mal, lambda s: [
+        "malfunction": (saved["malfunction_model"], lambda s: [
             F.round("prediction", 2).alias("prediction"), none.cast("string").alias("label"),
             none.cast("double").alias("probability"), no_segment]),
-        "segment": (seg, lambda s: [
+        "segment": (saved["clustering_model"], lambda s: [
             F.col("prediction").cast("double").alias("prediction"), none.cast("string").alias("label"),
             none.cast("double").alias("probability"), F.col("prediction").try_cast("int").alias("_segment")]),
     }
     cols = [("prediction", "double"), ("label", "string"), ("probability", "double"), ("_segment", "int")]
-    scored = _score_requests(coerced, scorers, cols)
-    notes = read_table(spark, tables_dir, "segment_notes").select(
-        F.col("segment_id").alias("_segment"), F.col("description").alias("_note"))
-    described = scored.join(notes, "_segment", "left")
+    scored = _score_requests(_coerced(spark, requests, HOME_ENDPOINTS), scorers, cols)
+    described = scored.join(notes.select(F.col("segment_id").alias("_segment"), F.col("description").alias("_note")),
+                            "_segment", "left")
     answered_segment = (F.col("endpoint") == "segment") & F.col("error").isNull()
     return described.select(
         "request_id", "endpoint", F.lit(set_id).cast("int").alias("set_id"), "error", "prediction", "label",
         "probability",
         F.when(answered_segment, F.coalesce("_note", F.lit(segments.FALLBACK_DESCRIPTION))).alias("description"))
+
+
+def home_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save the set that the listing names as newest, then answer every smart-home request with it."""
+    set_id = home_models.latest_complete_set(spark, tables_dir)
+    root = run_folder(spark, "home-serving")
+    if set_id is not None:
+        with persisted(home_models.home_records(spark, tables_dir)) as records:
+            home_models.train_set(records, root, set_id)
+    return answer_home_requests(spark, root, read_table(spark, tables_dir, "score_requests"),
+                                read_table(spark, tables_dir, "segment_notes"))

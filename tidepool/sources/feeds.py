@@ -89,12 +89,8 @@ def spark_type(kind: str) -> T.DataType:
 
 
 def classify(feed: DataFrame) -> DataFrame:
-    """The feed with its parsed document (``_doc``) and reject reason (``_reason``).
-
-    An object that repeats a key keeps the last value. Spark takes this from a
-    session setting, which is made here.
-    """
-    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """The feed with its parsed document (``_doc``) and reject reason (``_reason``)."""
+    js.keep_last_of_repeated_keys(feed.sparkSession)
     return (feed.select("topic_partition", "msg_offset", "value", js.parse_wrapped(F.col("value")).alias(_DOC))
             .withColumn(_REASON, js.reject_reason(F.col("value"), F.col(_DOC))))
 

@@ -45,6 +45,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as Spark names the files below it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
