@@ -3,8 +3,10 @@
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.functions import json as js
+from tidepool.sources import csv_batches
 from tidepool.sources.feeds import Field
 from tidepool.streaming.batches import FeedLander, landed_fields, read_batches
 from tidepool.workspace import run_folder
@@ -40,3 +42,18 @@ def test_first_message_with_a_quote_in_a_key(spark):
     lander(spark.createDataFrame([(0, 0, json.dumps(body), None)], FEED), 0)
     landed = read_batches(spark, out, landed_fields(spark, out, FIELDS)).collect()
     assert [(r.city, r.driver_s_note) for r in landed] == [("x", "late, again")]
+
+
+def test_tolerant_scan_skips_files_damaged_far_behind_their_header(spark, tmp_path):
+    # Made-up batch files, three of them deliberately damaged after 100 kB of good rows.
+    good = "City,Speed\n" + '"two\nlines",1.5\n"",2.5\n,3.5\n' * 5_000
+    tails = {"a_0_1": b"", "a_0_2": b"x,fast\n", "a_0_3": b"\xff\xfe,1.0\n", "a_0_4": b"x,\x001\n", "a_0_5": b"last,4.5\n"}
+    for name, tail in tails.items():
+        (tmp_path / f"{name}.csv").write_bytes(good.encode() + tail)
+    (tmp_path / "a_0_6.csv").write_text("Speed,City\n1.0,x\n")
+    rows, skipped = csv_batches.scan_tolerant(spark, f"file://{tmp_path}/a_*.csv", {"Speed": T.DoubleType()})
+    assert {r.file_path[-9:-4]: r.reason for r in skipped.collect()} == {
+        "a_0_2": "unreadable", "a_0_3": "unreadable", "a_0_4": "unreadable", "a_0_6": "header_mismatch"}
+    counts = {(r.batch_id, r.city): r["count"] for r in rows.groupBy("batch_id", "city").count().collect()}
+    texts = {"two\nlines": 5_000, "": 5_000, None: 5_000}
+    assert counts == {(b, t): n for b in (1, 5) for t, n in texts.items()} | {(5, "last"): 1}

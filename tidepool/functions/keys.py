@@ -38,9 +38,13 @@ def strip_edges(text: Column) -> Column:
 
 
 def nfc(text: Column) -> Column:
-    """Unicode NFC form, computed in the JVM by the ICU library that Spark ships for collations."""
-    return F.when(text.isNotNull(), F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"),
-                                                    F.lit("compose"), text, F.lit(False)))
+    """Unicode NFC form, computed in the JVM by the ICU library that Spark ships for collations.
+
+    The library can't take null, and Spark may evaluate the call before the condition, so it never gets one.
+    """
+    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"),
+                               F.coalesce(text, F.lit("")), F.lit(False))
+    return F.when(text.isNotNull(), composed)
 
 
 def normalise_label(text: Column) -> Column:

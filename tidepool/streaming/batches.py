@@ -24,20 +24,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions import json as js
 from tidepool.functions.keys import snake_case
 from tidepool.sources import feeds
+from tidepool.sources.csv_batches import EMPTY_TEXT, as_sent
 from tidepool.sources.feeds import Field
 from tidepool.streaming.source import read_feed_stream, run_until_drained
 from tidepool.workspace import path_exists
 
 OFFSET_BUCKET = 1 << 20
-#: What the CSV reader gives for a quoted empty text, which it would else confuse with null.
-EMPTY_TEXT = "\u241Eempty\u241E"
 
 
 class FeedLander:
@@ -146,11 +145,6 @@ def batch_schema(fields: Sequence[Field]) -> T.StructType:
                         + [T.StructField(f.key, feeds.spark_type(f.kind)) for f in fields])
 
 
-def as_sent(column: Column, kind: str) -> Column:
-    """Landed text with the marker for empty text turned back; null stays null."""
-    return F.when(column == EMPTY_TEXT, "").otherwise(column) if kind == "string" else column
-
-
 def read_batches(spark: SparkSession, out_dir: str, fields: Sequence[Field]) -> DataFrame:
     """The landed records read back with their declared types, partition and batch number.
 
@@ -161,7 +155,8 @@ def read_batches(spark: SparkSession, out_dir: str, fields: Sequence[Field]) ->
           .option("multiLine", True).option("nullValue", "").option("emptyValue", EMPTY_TEXT)
           .option("mode", "FAILFAST").csv(f"{out_dir.rstrip('/')}/records"))
     return df.select(F.col("topic_partition").cast("int").alias("topic_partition"), "msg_offset",
-                     *[as_sent(F.col("`" + f.key.replace("`", "``") + "`"), f.kind).alias(f.column) for f in fields],
+                     *[as_sent(F.col("`" + f.key.replace("`", "``") + "`"), f.kind == "string").alias(f.column)
+                       for f in fields],
                      F.col("batch_id").cast("int").alias("batch_id"), F.col("epoch").cast("int").alias("epoch"))
 
 
