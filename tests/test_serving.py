@@ -65,3 +65,10 @@ def test_energy_profile_by_device_type(spark, sf0001):
             assert r.n == len(values) and r.min == values.min() and r.max == values.max()
             assert abs(r.mean - values.mean()) < 0.0051 and abs(r.std - values.std(ddof=0)) < 0.0051
             assert r.p50 in set(values)
+
+
+def test_segment_report_counts_every_record(spark, sf0001):
+    rows = jobs.home_segment_report(spark, sf0001).toPandas()
+    sizes = rows.drop_duplicates("segment_id")
+    assert sizes.records.sum() == records.home_records(spark, sf0001).count()
+    assert sizes.segment_id.isna().sum() == 1 and set(sizes.segment_id.dropna()) == {0, 1, 2, 3}

@@ -143,21 +143,25 @@ def home_segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment every landed home record with the newest complete clustering set and report each segment.
 
     Returns per (segment, numeric column): size, stored description, mean, std,
-    min, max and quartiles. Value distributions are written beside it.
+    min, max and quartiles. Records that lack an input of the model have no segment; a row
+    without one tells their number. Value distributions are written beside the assigned records.
     """
     set_id = home_models.latest_complete_set(spark, tables_dir)
     seed = 300 + (set_id - 1 if set_id else 0)
     landed = landed_home(spark, tables_dir)
     model, _ = home_models.fit_segments(landed, seed)
     model = home_models.save_and_load(model, run_folder(spark, "home-segment-model"), "clustering_model", set_id)
-    spec = models.clustering_model(seed)
-    scored = model.transform(landed.where(models.usable(spec))).withColumn(
-        "segment_id", F.col("prediction").try_cast("int"))
+    usable = models.usable(models.clustering_model(seed))
+    run = run_folder(spark, "home-segment-report")
+    # Written once, as every report reads the assigned records.
+    model.transform(landed.where(usable)).select(
+        *landed.columns, F.col("prediction").try_cast("int").alias("segment_id")).write.parquet(f"{run}/assigned")
+    scored = spark.read.parquet(f"{run}/assigned")
     k = model.stages[-1].getK()
     numeric = ("usage_hours_per_day", "energy_consumption", "malfunction_incidents", "device_age_months")
-    run = run_folder(spark, "home-segment-report")
     segments.segment_distribution(scored, ("device_type", "user_preferences")).write.parquet(f"{run}/distribution")
-    sizes = segments.segment_sizes(scored, k)
+    incomplete = landed.where(~usable).agg(F.lit(None).cast("int").alias("segment_id"), F.count("*").alias("n"))
+    sizes = segments.segment_sizes(scored, k).union(incomplete)
     described = segments.segment_describe(sizes, read_table(spark, tables_dir, "segment_notes"))
     stats = segments.segment_numeric_stats(scored, numeric).join(
         segments.segment_quartiles(scored, numeric), ["segment_id", "column_name"])
