@@ -33,15 +33,22 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, score string, n int").repartition(5)
 
 
-def test_similarity_components_match_brute_force(docs):
+@pytest.mark.parametrize("n,percent", [(3, 90), (5, 80)])
+def test_similarity_components_match_brute_force(spark, docs, n, percent):
+    least = percent // (100 - percent) + n - 1  # words of the shortest text that one more word leaves similar
+    short = [[f"{p}{i}" for i in range(least + 1)] for p in "pqr"]
+    pairs = [short[0][:-1], short[0], short[1][1:], short[1], short[2][2:], short[2][1:]]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(
+        [(1000 + i, " ".join(words)) for i, words in enumerate(pairs)], "doc_id long, text string"))
     sets = {}
     for row in docs.collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", (row.text or "").translate(LOWER))
-        sets[row.doc_id] = {tuple(words[i:i + 3]) for i in range(len(words) - 2)} or ({tuple(words)} if words else set())
+        sets[row.doc_id] = {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} or (
+            {tuple(words)} if words else set())
     group = {i: i for i in sets}
     changed = True
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and
-             100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+             100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     while changed:
         changed = False
         for a, b in links:
@@ -49,10 +56,10 @@ def test_similarity_components_match_brute_force(docs):
             changed |= group[a] != low or group[b] != low
             group[a] = group[b] = low
     found = {r.key: (r.n_shingles, r.component_id)
-             for r in jaccard_join.similarity_components(docs, "doc_id", "text").collect()}
+             for r in jaccard_join.similarity_components(docs, "doc_id", "text", n, percent).collect()}
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
-    assert len(set(group.values())) < len(group)
-    kept = jaccard_join.one_of_each(docs)
+    assert (group[1001], group[1003], group[1005]) == (1000, 1002, 1005)
+    kept = jaccard_join.one_of_each(docs, words=n, percent=percent)
     assert kept.columns == docs.columns and kept.count() == len(set(group.values()))
 
 
