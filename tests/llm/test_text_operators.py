@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each
 from tidepool.llm import curriculum, decontamination, jaccard_join, quality_rules, sharding
 from tidepool.llm.components import connected_components
 from tidepool.llm.text_rules import text_statistics
@@ -63,6 +64,14 @@ def test_similarity_components_match_brute_force(spark, docs, n, percent):
     assert kept.columns == docs.columns and kept.count() == len(set(group.values()))
 
 
+def test_corpus_keeps_one_of_copies_with_a_few_edits(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [words, [*words[:30], "a", *words[31:70], "b", *words[71:]], [*words[:40], "x", *words[41:60], "y", *words[61:80], "z",
+                                                                      *words[81:]]]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in keep_one_of_each(spark, df, "").collect()) == [0, 2]
+
+
 def test_contamination_matches_brute_force(spark, docs):
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     texts = {r.doc_id: pattern.findall((r.text or "").translate(LOWER)) for r in docs.collect()}
