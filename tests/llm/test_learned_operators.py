@@ -41,6 +41,19 @@ def test_page_text_in_layouts_not_seen_in_training(spark, sf001):
     assert [rows[i].text for i in (2, 3, 4)] == ["", "", ""] and rows[1].n_chars == len(rows[1].text)
 
 
+@pytest.mark.parametrize("opening,closing", [("<article class=post>", "</article>"), ("<main>", "</main>"),
+                                             ("<div class=content>", "</div>")])
+def test_main_text_is_learned_from_pages_however_they_mark_it(opening, closing):
+    draw = random.Random(6)
+    words = [f"w{i}" for i in range(300)]
+    pages = ["<html><body><nav><a href=/x>Home</a></nav>" + opening + "".join(
+        f"<p>{' '.join(draw.choices(words, k=30))}</p>" for _ in range(5)) + closing + "<footer>(c) us</footer>"
+        for _ in range(80)]
+    blocks = [find_blocks(page) for page in pages[:20]]
+    labels = block_labeller.label_blocks(block_labeller.train(pages), blocks)
+    assert sum(map(sum, labels)) == 100 and not any(found[0] or found[-1] for found in labels)
+
+
 def test_blocks_skip_scripts_and_survive_open_tags():
     page = "<script>var t='</p>';</script><div><p>a <b>b<br>c<p>1 < 2 &lt;d&gt;</div><!-- x --><li>e"
     assert [b.text for b in find_blocks(page)] == ["a b c", "1 < 2 <d>", "e"]

@@ -155,16 +155,34 @@ def invented_page(own: list[Block], other: list[str], draw: np.random.Generator)
     return blocks, truth + [False] * len(after)
 
 
+def main_blocks(page: list[Block]) -> list[bool] | None:
+    """Whether each block is in the page's article, or else in its main element; None for a page with neither."""
+    for tag in ("article", "main"):
+        inside = [any(element.split(" ", 1)[0] == tag for element in b.path) for b in page]
+        if any(inside):
+            return inside
+    return None
+
+
 def train(pages: list[str], epochs: int = EPOCHS, seed: int = 5) -> Labeller:
-    """A labeller from pages that mark their main text as an article; without any, from invented words alone."""
+    """A labeller from pages that mark their main text.
+
+    Of other pages it is unknown which blocks are main text, so they are left
+    out. If no page marks it, the texts of all are put into invented layouts,
+    from which alone the labeller then learns.
+    """
     draw = np.random.default_rng(seed)
-    parsed = [find_blocks(page) for page in pages]
-    articles = [[b for b in page if "article" in b.path] for page in parsed]
-    articles = [a[:40] for a in articles if a] or [[Block("some words of text", (), 0.0)] * 3]
-    other = [b.text for page in parsed for b in page if "article" not in b.path] or ["menu"]
-    other += [a[-1].text for a in articles]
-    made = [invented_page(a, other, draw) for a in articles for _ in range(3)]
-    made += [(page, ["article" in b.path for b in page]) for page in parsed if page]
+    parsed = [page for page in map(find_blocks, pages) if page]
+    known = [(page, truth) for page in parsed if (truth := main_blocks(page))]
+    articles = [[b for b, main in zip(page, truth) if main][:40] for page, truth in known]
+    other = [b.text for page, truth in known for b, main in zip(page, truth) if not main]
+    if not known:
+        articles = [page[:40] for page in parsed] or [[Block("some words of text", (), 0.0)] * 3]
+        other = [b.text for page in parsed for b in page]
+    other = (other or ["menu"]) + [a[-1].text for a in articles]
+    layouts = 3 * max(len(parsed), 1) // len(articles)  # as many examples however few pages mark their main text
+    made = [invented_page(a, other, draw) for a in articles for _ in range(layouts)]
+    made += known
     rows, sizes = page_features([page for page, _ in made]), np.array([len(page) for page, _ in made])
     truth = np.concatenate([t for _, t in made]).astype(np.float32)[:, None]
     found = Labeller.new(rows.shape[1])
