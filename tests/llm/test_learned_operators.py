@@ -77,6 +77,22 @@ def test_blocks_spread_over_redirects_unless_allowed(spark):
     assert (rows[7].host, rows[7].path, rows[7].rule) == ("", "", None)
 
 
+def test_relative_links_start_from_the_page(spark):
+    targets = ["page2.html", "../de/./x", "?id=3&amp;n=http://c.org/", "/y/../z", "//b.org/q", "https://b.org/", "#top",
+               "mailto:me", "../../../up/.."]
+    rows = [("http://A.org/en/sub/page1?x=1", t) for t in targets] + [("http://a.org", "p"), ("no scheme", "p"), (None, "p")]
+    df = spark.createDataFrame([(i, u, f'<link rel=canonical href="{t}">') for i, (u, t) in enumerate(rows)],
+                               "id int, url string, html string")
+    found = df.select("id", url_filter.linked_urls(F.col("url"), F.col("html")).alias("to")).orderBy("id").collect()
+    assert [r.to for r in found] == [
+        ["http://a.org/en/sub/page2.html"], ["http://a.org/en/de/x"], ["http://a.org/en/sub/page1?id=3&n=http://c.org/"],
+        ["http://a.org/z"], ["http://b.org/q"], ["https://b.org/"], [], [], ["http://a.org/"], ["http://a.org/p"], [], []]
+    pages = [(1, "http://b.com/a/1", '<link rel=canonical href="../b/2">'),
+             (2, "http://b.com/b/2", '<meta http-equiv=refresh content="0; url=http://spam.net/">')]
+    df = spark.createDataFrame(pages, "page_id int, url string, html string")
+    assert {r.verdict for r in url_filter.judge_urls(df, "page_id", "url", "html").collect()} == {"block"}
+
+
 def test_rollup_follows_changes_and_commits_once(spark):
     columns = "doc_id int, source string, lang string, tokenizer string, tokens long"
     old = spark.createDataFrame([(1, "a", "en", "v1", 10), (2, "a", "en", "v1", 5), (3, None, None, "v1", 7)], columns)

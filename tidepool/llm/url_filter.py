@@ -25,6 +25,7 @@ CANONICAL = r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 REFRESH = r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 HREF = r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 REFRESH_URL = r"(?i)\burl\s*=\s*'?([^\"'\s>]+)"
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 TRACKING = r"(^|&)(utm_\w+|fbclid|gclid)=[^&]*"
 
 
@@ -61,17 +62,32 @@ def node_of(url: Column) -> Column:
     return F.when(url.isNotNull(), F.xxhash64(F.when(F.instr(url, "://") > 0, form).otherwise(url)))
 
 
+def without_dots(path: Column) -> Column:
+    """A path from the root with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done).when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(step))))
+    return F.when(F.instr(path, "/.") > 0, F.array_join(taken, "/")).otherwise(path)
+
+
 def linked_urls(url: Column, html: Column) -> Column:
-    """Targets of a page's canonical link and refresh redirect as absolute urls."""
+    """Targets of a page's canonical link and refresh redirect as absolute urls.
+
+    Relative ones start from the page's own address; without a host there they lead nowhere.
+    """
     targets = F.array(F.regexp_extract(F.regexp_extract(html, CANONICAL, 0), HREF, 1),
                       F.regexp_extract(F.regexp_extract(html, REFRESH, 0), REFRESH_URL, 1))
-    site = F.concat(F.lit("http://"), host_of(url))
+    site = F.when(host_of(url) != "", F.concat(F.lit("http://"), host_of(url)))
+    folder = F.concat(F.regexp_replace(path_of(url), "/[^/]*$", ""), F.lit("/"))
 
     def absolute(target: Column) -> Column:
         target = F.replace(target, F.lit("&amp;"), F.lit("&"))
-        return (F.when(F.instr(target, "://") > 0, target)
+        rest = F.when(target.startswith("/"), target).when(
+            target.startswith("?"), F.concat(path_of(url), target)).otherwise(F.concat(folder, target))
+        return (F.when(target.rlike(SCHEME), F.when(target.rlike(f"{SCHEME}//"), target))
                 .when(target.startswith("//"), F.concat(F.lit("http:"), target))
-                .when(target.startswith("/"), F.concat(site, target)))
+                .when(~target.rlike("^(#|$)"), F.concat(site, without_dots(F.regexp_extract(rest, "^[^?#]*", 0)),
+                                                        F.regexp_extract(rest, "[?#].*$", 0))))
     return F.coalesce(F.array_compact(F.transform(targets, absolute)), F.array().cast("array<string>"))
 
 
