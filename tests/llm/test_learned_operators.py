@@ -3,14 +3,18 @@
 All texts, insults, pages and addresses are made up for these tests.
 """
 
+import itertools
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidepool.llm import block_labeller, line_quality, token_rollup, toxicity, url_filter
 from tidepool.llm.html_blocks import find_blocks
+from tidepool.llm.words import ALPHANUMERIC_LOWER, find_words
 from tidepool.workspace import run_folder
 
 
@@ -27,6 +31,19 @@ def test_held_out_accuracy(spark, sf001, odd, job, column):
     assert len(rows) == 1000 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_harmless_words_are_not_taken_for_insults(spark):
+    letters = "bcdfghjklmnpqrstvwxz"
+    words = ["".join(w) for w in itertools.product(letters, repeat=5)][:2_000_000]
+    hashes = find_words(pa.array(words), ALPHANUMERIC_LOWER).hashes & np.uint64((1 << 18) - 1)
+    insult, *harmless = [words[i] for i in np.flatnonzero(hashes == hashes[777])][:4]  # alike in the hash's last bits
+    texts = [f"some plain words {insult if i % 4 == 0 else 'here'} and more number{i}" for i in range(200)]
+    texts += [f"some plain words {word} and more" for word in (insult, *harmless)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_documents(docs, labels, F.lit(True), keep=["doc_id"]).collect()}
+    assert scores[200] > 0.9 and max(scores[i] for i in (201, 202, 203)) < 0.5
+
+
 def test_page_text_in_layouts_not_seen_in_training(spark, sf001):
     pages = [r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").orderBy("page_id").limit(80).collect()]
     labeller = block_labeller.train(pages)
