@@ -50,7 +50,7 @@ def home_feed_to_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_schema_lock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The record columns fixed by the first accepted traffic message: (position, column_name)."""
+    """The record columns fixed by the first accepted traffic message: (position, column_name); none without one."""
     run = run_folder(spark, "traffic-lock")
     lander = batches.FeedLander(f"{run}/out", TRAFFIC_FIELDS, TRAFFIC_BATCH)
 
@@ -61,7 +61,8 @@ def stream_schema_lock(spark: SparkSession, tables_dir: str) -> DataFrame:
              .foreachBatch(resolve).option("checkpointLocation", f"{run}/checkpoint")
              .trigger(availableNow=True).start())
     run_until_drained(query)
-    return spark.read.parquet(f"{run}/out/_lock").select("position", F.col("key").alias("column_name"))
+    keys = lander.lock(spark) or []
+    return spark.createDataFrame([(i, key) for i, key in enumerate(keys, 1)], "position int, column_name string")
 
 
 def stream_count_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

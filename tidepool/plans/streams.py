@@ -10,6 +10,7 @@ from tidepool.operators.models import DENSITY_MODEL
 from tidepool.plans.records import traffic_records
 from tidepool.plans.traffic_models import KEY, density_output, fit_traffic_model
 from tidepool.sources import feeds, publish
+from tidepool.streaming.live import keep_congestion_current
 from tidepool.streaming.source import read_feed_stream, run_until_drained
 from tidepool.workspace import run_folder
 
@@ -70,3 +71,9 @@ def stream_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
              .trigger(availableNow=True).start())
     run_until_drained(query)
     return spark.read.parquet(f"{run}/out/records").drop("epoch")
+
+
+def traffic_live_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly density, speed and energy use per city, brought up to date from the traffic feed."""
+    return keep_congestion_current(spark, f"{tables_dir.rstrip('/')}/traffic_feed.parquet",
+                                   run_folder(spark, "traffic-congestion"))

@@ -88,10 +88,10 @@ def spark_type(kind: str) -> T.DataType:
             "bigint": T.LongType(), "double": T.DoubleType()}[kind]
 
 
-def classify(feed: DataFrame) -> DataFrame:
+def classify(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The feed with its parsed document (``_doc``) and reject reason (``_reason``)."""
     js.keep_last_of_repeated_keys(feed.sparkSession)
-    return (feed.select("topic_partition", "msg_offset", "value", js.parse_wrapped(F.col("value")).alias(_DOC))
+    return (feed.select("topic_partition", "msg_offset", "value", *keep, js.parse_wrapped(F.col("value")).alias(_DOC))
             .withColumn(_REASON, js.reject_reason(F.col("value"), F.col(_DOC))))
 
 
@@ -120,14 +120,15 @@ def decode_classified(classified: DataFrame, fields: tuple[Field, ...] | list[Fi
     return classified.select(F.inline(one))
 
 
-def decode_records(feed: DataFrame, fields: tuple[Field, ...] | list[Field]) -> DataFrame:
+def decode_records(feed: DataFrame, fields: tuple[Field, ...] | list[Field], keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed record per accepted message; rejected messages are left out.
 
     A key that is absent, JSON null or NaN gives null; numeric text converts;
     other text in a numeric column gives null; integer columns truncate toward
-    zero. Unknown keys are ignored and key names match exactly.
+    zero. Unknown keys are ignored and key names match exactly. ``keep`` names
+    columns of the feed to pass on.
     """
-    return decode_classified(classify(feed), fields)
+    return decode_classified(classify(feed, keep), fields, keep)
 
 
 def reject_messages_of(classified: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ number. Layout under the output folder::
 
     records/topic_partition=<p>/batch_id=<b>/epoch=<e>/part-*.csv   headed CSV batches
     rejects/epoch=<e>/                                              quarantine (Parquet)
-    _state/epoch=<e>/                                               per-partition counts
+    _state/epoch=<e>/                                               per-partition totals up to this micro-batch
     _lock/                                                          locked column keys
 
 Numbering never sorts a whole partition in one task: offsets are cut into
 fixed buckets, each bucket is ranked on its own, and a bucket's starting
 number is the running sum of the earlier buckets' counts (a small table of one
-row per bucket) plus the partition's count from earlier micro-batches.
+row per bucket) plus the partition's total from the micro-batch before.
 
 Every micro-batch writes only below ``epoch=<e>`` folders, overwriting them,
 so a replay after a failure rewrites the same files and never duplicates
@@ -34,9 +34,29 @@ from tidepool.sources import feeds
 from tidepool.sources.csv_batches import EMPTY_TEXT, as_sent
 from tidepool.sources.feeds import Field
 from tidepool.streaming.source import read_feed_stream, run_until_drained
+from tidepool.streaming.versions import Versions
 from tidepool.workspace import path_exists
 
 OFFSET_BUCKET = 1 << 20
+#: Columns of the landed files besides the message's own keys.
+OWN_COLUMNS = ("topic_partition", "batch_id", "epoch", "msg_offset")
+TOTALS = ("messages", "saved", "rejected")
+
+
+def free_name(name: str, taken: set[str]) -> str:
+    """The name, with a number behind it if one that differs in case at most is taken; marks the result as taken."""
+    found, n = name or "unnamed", 1
+    while found.lower() in taken:
+        n += 1
+        found = f"{name or 'unnamed'}_{n}"
+    taken.add(found.lower())
+    return found
+
+
+def headers(fields: Sequence[Field]) -> list[str]:
+    """Column names of landed files: the message keys, told apart where only their case differs."""
+    taken = {c.lower() for c in OWN_COLUMNS}
+    return [free_name(f.key, taken) for f in fields]
 
 
 class FeedLander:
@@ -64,15 +84,17 @@ class FeedLander:
         return [r.key for r in spark.read.parquet(path).orderBy("position").collect()]
 
     def locked_fields(self, keys: Sequence[str] | None) -> list[Field]:
+        """The field of each locked key; unknown keys become text columns, named so that none clashes with another."""
         known = {f.key: f for f in self.fields}
-        return [known.get(k, Field(k, snake_case(k), "string")) for k in keys or ()]
+        taken = {*OWN_COLUMNS, *(f.column.lower() for f in self.fields)}
+        return [known.get(k) or Field(k, free_name(snake_case(k), taken), "string") for k in keys or ()]
 
     def land_records(self, spark: SparkSession, classified: DataFrame, keys: Sequence[str], epoch: int) -> None:
         fields = self.locked_fields(keys)
         accepted = feeds.decode_classified(classified, fields)
-        numbered = self.number(accepted, self.prior_counts(spark, epoch))
+        numbered = self.number(accepted, self.totals(spark, epoch))
         records = numbered.select("topic_partition", "batch_id", F.lit(epoch).alias("epoch"), "msg_offset",
-                                  *[F.col(f.column).alias(f.key) for f in fields])
+                                  *[F.col(f.column).alias(name) for f, name in zip(fields, headers(fields))])
         # One task per batch (a batch never exceeds N rows), so one file per batch and epoch.
         (records.repartition("topic_partition", "batch_id")
          .sortWithinPartitions("topic_partition", "batch_id", "msg_offset")
@@ -83,24 +105,29 @@ class FeedLander:
          .csv(f"{self.out_dir}/records"))
 
     # -- numbering -----------------------------------------------------------------------------
-    def prior_counts(self, spark: SparkSession, epoch: int) -> DataFrame:
-        path = f"{self.out_dir}/_state"
-        schema = "topic_partition int, prior bigint"
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], schema)
-        state = spark.read.parquet(path)
-        return (state.where(F.col("epoch") < epoch).groupBy("topic_partition")
-                .agg(F.sum("saved").cast("bigint").alias("prior")))
-
-    def number(self, accepted: DataFrame, prior: DataFrame) -> DataFrame:
+    def totals(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Messages, saved and rejected ones per partition, up to the micro-batch before the given one."""
+        found = Versions(spark, f"{self.out_dir}/_state").read(before)
+        return found if found is not None else spark.createDataFrame(
+            [], "topic_partition int, messages bigint, saved bigint, rejected bigint")
+
+    def add_totals(self, classified: DataFrame, epoch: int) -> None:
+        spark, accepted = classified.sparkSession, F.col(feeds._REASON).isNull()
+        new = classified.groupBy("topic_partition").agg(
+            F.count(F.lit(1)).alias("messages"), F.count_if(accepted).alias("saved"),
+            F.count_if(~accepted).alias("rejected"))
+        both = self.totals(spark, epoch).unionByName(new).groupBy("topic_partition").agg(*[F.sum(c).alias(c) for c in TOTALS])
+        Versions(spark, f"{self.out_dir}/_state").write(both.coalesce(1), epoch)
+
+    def number(self, accepted: DataFrame, totals: DataFrame) -> DataFrame:
         bucketed = accepted.withColumn("_bucket", F.floor(F.col("msg_offset") / OFFSET_BUCKET))
         counts = bucketed.groupBy("topic_partition", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
         running = Window.partitionBy("topic_partition").orderBy("_bucket").rowsBetween(
             Window.unboundedPreceding, -1)
-        starts = (counts.join(prior, "topic_partition", "left")
+        starts = (counts.join(totals.select("topic_partition", "saved"), "topic_partition", "left")
                   .select("topic_partition", "_bucket",
                           (F.coalesce(F.sum("_n").over(running), F.lit(0))
-                           + F.coalesce(F.col("prior"), F.lit(0))).alias("_start")))
+                           + F.coalesce(F.col("saved"), F.lit(0))).alias("_start")))
         in_bucket = Window.partitionBy("topic_partition", "_bucket").orderBy("msg_offset")
         numbered = (bucketed.join(starts, ["topic_partition", "_bucket"])
                     .withColumn("record_number", F.col("_start") + F.row_number().over(in_bucket)))
@@ -119,11 +146,7 @@ class FeedLander:
             (classified.where(F.col(feeds._REASON).isNotNull())
              .select("topic_partition", "msg_offset", F.col(feeds._REASON).alias("reason"), "value")
              .write.mode("overwrite").parquet(f"{self.out_dir}/rejects/epoch={epoch}"))
-            (classified.groupBy("topic_partition")
-             .agg(F.count(F.lit(1)).alias("messages"),
-                  F.count_if(F.col(feeds._REASON).isNull()).alias("saved"),
-                  F.count_if(F.col(feeds._REASON).isNotNull()).alias("rejected"))
-             .coalesce(1).write.mode("overwrite").parquet(f"{self.out_dir}/_state/epoch={epoch}"))
+            self.add_totals(classified, epoch)
         finally:
             classified.unpersist()
 
@@ -142,21 +165,27 @@ def land_feed(spark: SparkSession, source: str | dict, out_dir: str, checkpoint:
 def batch_schema(fields: Sequence[Field]) -> T.StructType:
     """Declared schema of the landed CSV files: the offset then the locked keys."""
     return T.StructType([T.StructField("msg_offset", T.LongType())]
-                        + [T.StructField(f.key, feeds.spark_type(f.kind)) for f in fields])
+                        + [T.StructField(name, feeds.spark_type(f.kind)) for f, name in zip(fields, headers(fields))])
 
 
 def read_batches(spark: SparkSession, out_dir: str, fields: Sequence[Field]) -> DataFrame:
     """The landed records read back with their declared types, partition and batch number.
 
     Headers are checked against the declared names, so a file whose columns
-    are in another order fails instead of being mislabelled.
+    are in another order fails instead of being mislabelled. A feed without
+    any accepted message has no batches.
     """
-    df = (spark.read.schema(batch_schema(fields)).option("header", True).option("enforceSchema", False)
-          .option("multiLine", True).option("nullValue", "").option("emptyValue", EMPTY_TEXT)
-          .option("mode", "FAILFAST").csv(f"{out_dir.rstrip('/')}/records"))
+    folder = f"{out_dir.rstrip('/')}/records"
+    if path_exists(spark, folder):
+        df = (spark.read.schema(batch_schema(fields)).option("header", True).option("enforceSchema", False)
+              .option("multiLine", True).option("nullValue", "").option("emptyValue", EMPTY_TEXT)
+              .option("mode", "FAILFAST").csv(folder))
+    else:
+        df = spark.createDataFrame([], T.StructType([
+            *batch_schema(fields), *[T.StructField(c, T.IntegerType()) for c in OWN_COLUMNS if c != "msg_offset"]]))
     return df.select(F.col("topic_partition").cast("int").alias("topic_partition"), "msg_offset",
-                     *[as_sent(F.col("`" + f.key.replace("`", "``") + "`"), f.kind == "string").alias(f.column)
-                       for f in fields],
+                     *[as_sent(F.col("`" + name.replace("`", "``") + "`"), f.kind == "string").alias(f.column)
+                       for f, name in zip(fields, headers(fields))],
                      F.col("batch_id").cast("int").alias("batch_id"), F.col("epoch").cast("int").alias("epoch"))
 
 
@@ -167,11 +196,8 @@ def landed_fields(spark: SparkSession, out_dir: str, fields: Sequence[Field]) ->
 
 def ingest_counts(spark: SparkSession, out_dir: str, batch_size: int) -> DataFrame:
     """Per topic partition: messages seen, records saved, messages rejected and batches filled."""
-    state = spark.read.parquet(f"{out_dir.rstrip('/')}/_state")
-    return (state.groupBy("topic_partition")
-            .agg(F.sum("messages").cast("bigint").alias("messages"), F.sum("saved").cast("bigint").alias("saved"),
-                 F.sum("rejected").cast("bigint").alias("rejected"))
-            .withColumn("batches", F.ceil(F.col("saved") / F.lit(batch_size)).cast("bigint")))
+    return FeedLander(out_dir, (), batch_size).totals(spark).select("topic_partition", *TOTALS).withColumn(
+        "batches", F.ceil(F.col("saved") / F.lit(batch_size)).cast("bigint"))
 
 
 def batch_report(landed: DataFrame) -> DataFrame:
