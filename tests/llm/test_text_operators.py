@@ -156,3 +156,24 @@ def test_components_of_a_chain_a_star_and_loops(spark):
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     expected = {i: 100 for i in range(100, 131)} | {i: 5 for i in range(5, 60)} | {200: 200, 201: 200}
     assert found == expected
+
+
+def test_comparisons_grow_with_a_group_of_two_versions(spark, monkeypatch):
+    compared = []
+    compare = jaccard_join.compare
+    monkeypatch.setattr(jaccard_join, "compare", lambda pairs, sets: compared.append(pairs.count()) or compare(pairs, sets))
+    counts = []
+    for n in (150, 300):
+        draw, rows = random.Random(n), []
+        base = [f"w{i}" for i in range(200)]
+        other = base[:80] + [f"v{i}" for i in range(60)] + base[140:]
+        for i in range(n):
+            words = list((base, other)[i % 2])
+            words[draw.randrange(200)] = f"x{i}"
+            rows.append((i, " ".join(words)))
+        df = spark.createDataFrame(rows, "doc_id long, text string")
+        compared.clear()
+        found = jaccard_join.similarity_components(df, "doc_id", "text", slices=2).select("key", "component_id").collect()
+        assert {(r.key % 2, r.component_id) for r in found} == {(0, 0), (1, 1)}
+        counts.append(sum(compared))
+    assert counts[1] < 2.6 * counts[0] < 2.6 * 6 * 150

@@ -2,17 +2,43 @@
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.workspace import run_folder
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame, name: str) -> str:
+    """Write a table to a new folder. As it is complete then, the shuffle files behind it are removed at once."""
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return path
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """The table, written to the session's shared folder and read back: later steps don't depend on lost executors."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(_write(df, name))
+
+
+@contextlib.contextmanager
+def passing(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`written`, for a large table that is needed in this block only; its folder is removed after it."""
+    spark, path = df.sparkSession, _write(df, name)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _least(pairs: DataFrame) -> DataFrame:
