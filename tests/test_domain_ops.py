@@ -13,6 +13,7 @@ from tidepool.functions.keys import normalise_label, snake_case, unit_hash
 from tidepool.operators import health, registry, segments
 from tidepool.operators.requests import request_coerce
 from tidepool.plans import health as health_jobs
+from tidepool.plans import health_dashboards
 from tidepool.plans.sql import load, over_silver
 from tidepool.sources import csv_batches, feeds
 
@@ -66,10 +67,10 @@ def test_correlation_matches_numpy(spark):
 
 
 @pytest.mark.parametrize("name", ["health_silver", "health_gold_burden", "health_factor_correlation",
-                                  "health_trend_by_group"])
+                                  "health_trend_by_group", "health_double_burden"])
 def test_health_tables_match_sql(spark, odd, name):
     sql = load(name) if name == "health_silver" else over_silver(name)
-    assert rows_of(getattr(health_jobs, name)(spark, odd)) == duck_rows(duck(odd, ["health_feed", "disease_groups"]), sql)
+    assert rows_of(getattr(health_jobs if hasattr(health_jobs, name) else health_dashboards, name)(spark, odd)) == duck_rows(duck(odd, ["health_feed", "disease_groups"]), sql)
 
 
 def test_request_coerce_rules(spark):
@@ -185,3 +186,24 @@ def test_latest_sets_from_saved_models(spark, tmp_path):
            for r in registry.latest_sets(listing).collect()}
     assert got == {"efficiency_model": (3, True, 2), "malfunction_model": (2, True, 2),
                    "clustering_model": (2, True, 2)}
+
+
+def test_model_sets_below_a_backup_folder_do_not_count(spark):
+    names = [f"models/{m}_set_2/metadata/part-0" for m in registry.HOME_MODEL_NAMES]
+    names += [f"models/backup/{m}_set_9/metadata/part-0" for m in registry.HOME_MODEL_NAMES]
+    listing = spark.createDataFrame([(f"file:/srv/{n}",) for n in names], "path string")
+    assert registry.models_root(listing) == "file:/srv/models"
+    found = registry.latest_sets(listing, root=registry.models_root(listing)).collect()
+    assert {(r.latest_set, r.latest_complete_set) for r in found} == {(2, 2)}
+
+
+def test_predictions_for_dashboards_beat_a_constant(spark, sf001):
+    rows = [r for r in health_dashboards.health_prediction_dashboard(spark, sf001).collect()]
+    assert rows and all(r.predicted_mortality_rate is not None for r in rows)
+    seen = [r for r in rows if r.observed_mortality_rate is not None]
+    n = sum(r.records for r in seen)
+    mean = sum(r.records * r.observed_mortality_rate for r in seen) / n
+    error = sum(r.records * (r.observed_mortality_rate - r.predicted_mortality_rate) ** 2 for r in seen)
+    assert error <= sum(r.records * (r.observed_mortality_rate - mean) ** 2 for r in seen)
+    model = health_jobs.health_burden_model(spark, sf001).first()
+    assert model.rmse <= model.baseline_rmse * 1.05 and model.test_rows > 0

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions import json as js
+from tidepool.plans import ingest
 from tidepool.sources import csv_batches
 from tidepool.sources.feeds import Field
 from tidepool.streaming.batches import FeedLander, landed_fields, read_batches
@@ -57,3 +58,23 @@ def test_tolerant_scan_skips_files_damaged_far_behind_their_header(spark, tmp_pa
     counts = {(r.batch_id, r.city): r["count"] for r in rows.groupBy("batch_id", "city").count().collect()}
     texts = {"two\nlines": 5_000, "": 5_000, None: 5_000}
     assert counts == {(b, t): n for b in (1, 5) for t, n in texts.items()} | {(5, "last"): 1}
+
+
+def test_first_message_with_names_that_clash(spark):
+    # A made-up message: two keys that differ in case alone, and two that landed files use themselves.
+    out = run_folder(spark, "edges")
+    lander = FeedLander(out, FIELDS, 10)
+    body = {"city": "lower", "City": "x", "epoch": "7", "batch_id": "b", "Speed": 2.5, "": "no name"}
+    for epoch in range(2):
+        lander(spark.createDataFrame([(0, epoch, json.dumps(body), None)], FEED), epoch)
+    landed = read_batches(spark, out, landed_fields(spark, out, FIELDS)).collect()
+    assert {(r.city, r.city_2, r.epoch_2, r.batch_id_2, r.speed) for r in landed} == {("x", "lower", "7", "b", 2.5)}
+    assert sorted(r.epoch for r in landed) == [0, 1]
+
+
+def test_feed_of_rejects_alone_lands_nothing(spark, tmp_path):
+    spark.createDataFrame([(0, 0, "oops", None), (1, 0, None, None)], FEED).write.parquet(str(tmp_path / "traffic_feed.parquet"))
+    assert ingest.traffic_feed_to_batches(spark, str(tmp_path)).count() == 0
+    assert ingest.stream_schema_lock(spark, str(tmp_path)).count() == 0
+    counts = {r.topic_partition: (r.messages, r.saved, r.batches) for r in ingest.stream_ingest_counts(spark, str(tmp_path)).collect()}
+    assert counts == {0: (1, 0, 0), 1: (1, 0, 0)}

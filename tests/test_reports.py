@@ -2,10 +2,12 @@
 
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from oracle import duck, duck_rows, rows_of
 
 from tidepool.operators import prepare, profiling, splits
+from tidepool.operators.quantiles import exact_quantiles
 from tidepool.plans import reports
 from tidepool.plans.sql import over_records
 
@@ -107,3 +109,20 @@ def test_distinct_sample_counts_beyond_the_sample(spark):
 def plain(x: float) -> str:
     text = format(Decimal(repr(x)), "f")
     return text if "." in text else text + ".0"
+
+
+@pytest.mark.parametrize("few", [5, 400, 1_000_000])
+def test_quantiles_found_by_narrowing_brackets_are_exact(spark, few):
+    draw = np.random.default_rng(few)
+    columns = {"normal": draw.normal(size=5000), "one": np.array([3.5]), "mostly": np.where(draw.random(3000) < 0.9, 1.0, draw.random(3000)),
+               "steps": draw.integers(0, 4, 2500).astype(float)}
+    rows = [(name, float(v)) for name, values in columns.items() for v in values]
+    long = spark.createDataFrame(rows, "column_name string, value double").repartition(4)
+    found = exact_quantiles(long, (0.0, 0.25, 0.5, 0.75, 0.999), few)
+    for name, values in columns.items():
+        assert np.allclose(found[name], np.quantile(values, (0.0, 0.25, 0.5, 0.75, 0.999)), rtol=0, atol=1e-12)
+
+
+def test_value_domain_of_an_empty_table_is_empty(spark):
+    df = spark.createDataFrame([], "x double, t string, at int")
+    assert profiling.profile_value_domain(df, ["x", "t"], ["at"]).count() == 0

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from tidepool.operators import registry
-from tidepool.plans import home_models, jobs, records
+from tidepool.plans import home_models, jobs, records, serving
 from tidepool.workspace import read_table, run_folder
 
 
@@ -72,3 +72,15 @@ def test_segment_report_counts_every_record(spark, sf0001):
     sizes = rows.drop_duplicates("segment_id")
     assert sizes.records.sum() == records.home_records(spark, sf0001).count()
     assert sizes.segment_id.isna().sum() == 1 and set(sizes.segment_id.dropna()) == {0, 1, 2, 3}
+
+
+def test_requests_for_missing_models_are_refused_whatever_they_hold(spark, sf0001, models_root):
+    requests = read_table(spark, sf0001, "score_requests")
+    coerced = {r.request_id: r.error for r in home_models.request_coerce(spark, sf0001).collect()}
+    for r in serving.answer_requests(spark, models_root, requests).collect():
+        if r.endpoint in serving.TRAFFIC_MODELS:  # none of these is saved there
+            assert (r.model, r.error, r.prediction) == (None, jobs.MODEL_UNAVAILABLE, None)
+        else:
+            assert r.model == f"{serving.HOME_MODELS[r.endpoint]}_set_1" and r.error == coerced[r.request_id]
+            assert (r.prediction is None) == (r.error is not None)
+    assert {r.error for r in serving.answer_requests(spark, f"{models_root}/none", requests).collect()} == {jobs.MODEL_UNAVAILABLE}

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.operators.quantiles import exact_quantiles
 from tidepool.operators.ranking import positions
 from tidepool.workspace import persisted
 
@@ -61,63 +62,11 @@ def profile_schema(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(entries), "rows", F.lit(len(fields)).alias("columns"))
 
 
-def exact_quantiles(long: DataFrame, probs: Sequence[float]) -> dict[str, list[float | None]]:
-    """Exact quantiles of (column_name, value) rows, interpolated at position q*(n-1).
-
-    Rows are first counted per distinct value, so a value repeated a billion
-    times is one row. The distinct values are range-partitioned and sorted;
-    per-partition totals (a small table) locate the partition holding each
-    target rank, and a running sum inside only those partitions finds the
-    value. No task holds more than its share of distinct values.
-    """
-    spark = long.sparkSession
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = counts.repartitionByRange(parts, "column_name", "value").withColumn("_pid", F.spark_partition_id())
-    # Persisted so that partition ids stay the same between the two passes below.
-    with persisted(ranged) as chunks:
-        totals = chunks.groupBy("column_name", "_pid").agg(F.sum("c").alias("c")).collect()
-        per_column: dict[str, list[tuple[int, int]]] = {}
-        for r in totals:
-            per_column.setdefault(r["column_name"], []).append((r["_pid"], r["c"]))
-        targets, plan = [], {}
-        for column, pieces in per_column.items():
-            pieces.sort()
-            n = sum(c for _, c in pieces)
-            plan[column] = []
-            for q in probs:
-                pos = q * (n - 1)
-                lo, hi = int(pos // 1), int(-(-pos // 1))
-                plan[column].append((lo, hi, pos - lo))
-                for rank in {lo, hi}:
-                    start = 0
-                    for pid, c in pieces:
-                        if start <= rank < start + c:
-                            targets.append((column, pid, rank - start, rank))
-                            break
-                        start += c
-        found: dict[tuple[str, int], float] = {}
-        if targets:
-            wanted = spark.createDataFrame(targets, "column_name string, _pid int, local bigint, rank bigint")
-            within = Window.partitionBy("column_name", "_pid").orderBy("value").rowsBetween(
-                Window.unboundedPreceding, 0)
-            walked = (chunks.join(F.broadcast(wanted.select("column_name", "_pid").distinct()), ["column_name", "_pid"])
-                      .withColumn("_end", F.sum("c").over(within)))
-            hits = walked.join(F.broadcast(wanted), ["column_name", "_pid"]).where(
-                (F.col("_end") - F.col("c") <= F.col("local")) & (F.col("local") < F.col("_end")))
-            found = {(r["column_name"], r["rank"]): r["value"] for r in hits.select("column_name", "rank", "value").collect()}
-    out = {}
-    for column, items in plan.items():
-        out[column] = [found[(column, lo)] + frac * (found[(column, hi)] - found[(column, lo)])
-                       for lo, hi, frac in items]
-    return out
-
-
 def profile_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per column.
 
     Moments come from one aggregation; quartiles from :func:`exact_quantiles`,
-    whose memory per task does not grow with the number of distinct values.
+    which shuffles only the values near them.
     """
     long = _unpivot(df, columns, lambda c: F.col(c).cast("double")).where(F.col("value").isNotNull())
     # The narrow (column, value) rows are kept so the input is decoded once for both passes.
@@ -205,7 +154,7 @@ def profile_value_domain(df: DataFrame, columns: Sequence[str], order: Sequence[
 
     Null counts as a value. Complete columns list all values in first-seen
     order; the others list their first ``sample`` values with min and max over
-    non-null values, compared as numbers.
+    non-null values, compared as numbers. An empty table has no values.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     with persisted(_first_seen_values(df, columns, order)) as distinct:
@@ -223,6 +172,10 @@ def profile_value_domain(df: DataFrame, columns: Sequence[str], order: Sequence[
             parts.append(distinct.where(F.col("column_name").isin(partial))
                          .withColumn("position", F.row_number().over(head).cast("int"))
                          .where(F.col("position") <= sample))
+        if not parts:
+            return df.sparkSession.createDataFrame(
+                [], "column_name string, distinct_values bigint, complete boolean, position int, value string, "
+                    "min_value string, max_value string")
         listed = parts[0]
         for p in parts[1:]:
             listed = listed.unionByName(p)

@@ -26,6 +26,14 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
             .select("path", F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes")))
 
 
+def models_root(listing: DataFrame, names: Sequence[str] = HOME_MODEL_NAMES) -> str | None:
+    """The folder that holds the models of a listing: the topmost one with a numbered model directory."""
+    parent = F.regexp_extract("path", rf"^(.*?)/({'|'.join(names)})_set_[^/]+/", 1)
+    found = listing.select(parent.alias("parent")).where("parent != ''").agg(
+        F.min(F.struct(F.size(F.split("parent", "/")).alias("depth"), "parent"))["parent"].alias("root"))
+    return found.first().root
+
+
 def model_directories(listing: DataFrame, names: Sequence[str] = HOME_MODEL_NAMES,
                       root: str | None = None) -> DataFrame:
     """(model_name, set_id, complete) per numbered model directory in a listing, if given only directly under a root."""

@@ -82,13 +82,14 @@ def cluster_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_complete_set(spark: SparkSession, tables_dir: str) -> int | None:
     """Number of the newest set in which all three smart-home models are complete."""
-    row = registry.latest_sets(read_table(spark, tables_dir, "model_sets")).limit(1).collect()
+    row = model_latest_set(spark, tables_dir).limit(1).collect()
     return row[0]["latest_complete_set"] if row else None
 
 
 def model_latest_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest set per smart-home model and the newest set complete for all of them."""
-    return registry.latest_sets(read_table(spark, tables_dir, "model_sets"))
+    listing = read_table(spark, tables_dir, "model_sets")
+    return registry.latest_sets(listing, root=registry.models_root(listing))
 
 
 def save_and_load(model: PipelineModel, root: str, name: str, set_id: int | None) -> PipelineModel:
