@@ -76,7 +76,7 @@ def test_blocks_skip_scripts_and_survive_open_tags():
     assert [b.text for b in find_blocks(page)] == ["a b c", "1 < 2 <d>", "e"]
 
 
-def test_blocks_spread_over_redirects_unless_allowed(spark):
+def test_blocks_spread_over_redirects_and_allow_rules_protect_their_own_addresses(spark):
     def link(to):
         return f'<link rel="canonical" href="{to}">'
     pages = [
@@ -86,9 +86,9 @@ def test_blocks_spread_over_redirects_unless_allowed(spark):
         (7, None, None), (8, "no scheme", ""), (9, "HTTP://X.Example.NET/en/1", None), (10, "http://plain.org/", None)]
     df = spark.createDataFrame(pages, "page_id int, url string, html string")
     rows = {r.key: r for r in url_filter.judge_urls(df, "page_id", "url", "html").collect()}
-    # page 4 has an explicit allow rule, and as an alias it clears the whole component of spam.net/x
+    # page 4 has an allow rule of its own, which does not clear the other aliases of spam.net/x
     assert {i: r.verdict for i, r in rows.items()} == {
-        1: "allow", 2: "allow", 3: "allow", 4: "allow", 5: "allow", 6: "block", 7: "allow", 8: "allow", 9: "allow",
+        1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "block", 7: "allow", 8: "allow", 9: "allow",
         10: "allow"}
     assert (rows[9].host, rows[9].path, rows[9].rule) == ("x.example.net", "/en/1", "example.net/en/")
     assert (rows[7].host, rows[7].path, rows[7].rule) == ("", "", None)

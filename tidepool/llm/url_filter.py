@@ -4,7 +4,8 @@ A page may be reached under many addresses. Addresses that differ in nothing
 but scheme, "www.", fragment, tracking parameters or a closing slash are one
 node; canonical links and refresh redirects in the pages connect nodes. Within
 a connected component a block decision for one address holds for all that have
-no rule of their own, unless some address of it is explicitly allowed.
+no rule of their own. An allow rule takes precedence for the addresses that it
+fits, and for no others: a link to an allowed page clears nobody.
 """
 
 from __future__ import annotations
@@ -114,7 +115,7 @@ def judge_urls(pages: DataFrame, key: str, url: str, html: str,
     decided = ruled.groupBy("node").agg(F.bool_or(verdicts[F.col("rule")] == "allow").alias("allowed"))
     group = F.coalesce("component", "node")
     blocked = (decided.join(groups, F.col("node") == F.col("member"), "left").groupBy(group.alias("group"))
-               .agg(F.bool_or("allowed").alias("allowed")).where("not allowed").select("group"))
+               .agg(F.bool_and("allowed").alias("allowed")).where("not allowed").select("group"))
     # addresses with a rule need no look-up, and a component that holds many pages has one row here
     open_nodes = seen.where("rule is null and node is not null").select("node").distinct()
     aliases = written(open_nodes.join(groups, F.col("node") == F.col("member"), "left")
