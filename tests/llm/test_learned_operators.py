@@ -6,6 +6,8 @@ All texts, insults, pages and addresses are made up for these tests.
 import itertools
 import os
 import random
+import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.llm import block_labeller, line_quality, token_rollup, toxicity, url_filter
-from tidepool.llm.html_blocks import find_blocks
+from tidepool.llm.html_blocks import Block, find_blocks
 from tidepool.llm.words import ALPHANUMERIC_LOWER, find_words
 from tidepool.workspace import run_folder
 
@@ -76,6 +78,56 @@ def test_blocks_skip_scripts_and_survive_open_tags():
     assert [b.text for b in find_blocks(page)] == ["a b c", "1 < 2 <d>", "e"]
 
 
+@pytest.mark.parametrize("page,texts", [
+    ("<p>one <datalist><option value=1><option value=2></datalist>two</p>three", ["one two", "three"]),
+    ("<p>one <svg/>two <svg><path d='m'/><title>no</title></svg>three</p>", ["one two three"]),
+    ("<div>one<select><option>no</div>two", ["one", "two"]),
+    ("<a title='x > y'>link</a> <b title=it's>text</b>", ["link text"]),
+    ('<p>one</p><p class="cut off>two</p>three', ["one", "two", "three"]),
+    ("one</p>two <b and three", ["one", "two"]),
+    ("<!-->one<!-- <p>no</p> --> two<?no?>", ["one two"])])
+def test_blocks_lose_no_text_to_broken_markup(page, texts):
+    assert [b.text for b in find_blocks(page)] == texts
+
+
+@pytest.mark.parametrize("page", ["<" + "a" * 1_000_000, "<a " * 300_000, '<a =">" ' * 100_000, "<div>x" * 100_000,
+                                  "<div>x" * 50_000 + "</p>" * 50_000, "<title>" * 100_000, "<!--" * 200_000])
+def test_hostile_pages_are_read_in_linear_time(page):
+    start = time.process_time()
+    find_blocks(page)
+    assert time.process_time() - start < 10  # minutes to hours if each tag looked through the rest of the page
+
+
+def test_long_pages_are_labelled_as_a_whole(monkeypatch):
+    draw = random.Random(8)
+    pages = [[Block(f"w{draw.randrange(99)} more", (draw.choice(["p", "nav", "li"]),), 0.0) for _ in range(n)]
+             for n in (0, 1, 700, 3, 90, 0, 89, 5)]
+    labeller = block_labeller.Labeller.new(block_labeller.page_features(pages).shape[1], seed=1)
+    for k in ("in0", "in1", "out"):
+        labeller.weights[k] *= 5
+    whole = block_labeller.label_blocks(labeller, pages)
+    monkeypatch.setattr(block_labeller, "BLOCKS_AT_ONCE", 64)
+    pieces = block_labeller.label_blocks(labeller, pages)
+    assert [len(labels) for labels in whole] == [len(page) for page in pages] and 0 < sum(map(sum, whole)) < 888
+    assert all((a == b).all() for a, b in zip(whole, pieces))
+
+
+def test_a_page_of_very_many_blocks_beside_small_ones_needs_little_memory():
+    pages = [[Block("some text", ("p",), 0.0)] * n for n in [100_000] + [10] * 100]
+    labeller = block_labeller.Labeller.new(block_labeller.page_features(pages[1:2]).shape[1])
+    tracemalloc.start()
+    labels = block_labeller.label_blocks(labeller, pages)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(labels[0]) == 100_000 and most < 200e6
+
+
+def test_training_pages_are_different_ones(spark):
+    rows = [(i if i % 3 else 0, f"<p>page {i}" if i % 3 else "<p>copy") for i in range(900)] + [(1, None), (2, "x" * 300_000)]
+    found = block_labeller.training_pages(spark.createDataFrame(rows, "page_id int, html string"), "page_id")
+    assert len(set(found)) == len(found) == block_labeller.TRAINING_PAGES and max(map(len, found)) < 99
+
+
 def test_blocks_spread_over_redirects_and_allow_rules_protect_their_own_addresses(spark):
     def link(to):
         return f'<link rel="canonical" href="{to}">'

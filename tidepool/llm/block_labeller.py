@@ -10,7 +10,9 @@ and others in menus, notices, forms, comments and the like.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field as data_field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,13 @@ from tidepool.llm.words import SPACED_LOWER, annotate, field, find_words
 from tidepool.workspace import read_table
 
 PATH_CELLS, WORD_CELLS, HIDDEN_UNITS = 192, 24, 16
-#: Pages, by the order of their hashed key, that training layouts are made from.
+#: Different pages, by the order of their hashed content, that training layouts are made from.
 TRAINING_PAGES = 200
+#: Longest page, in bytes, and longest run of successive blocks of a page that are used in training.
+TRAINING_BYTES, TRAINING_RUN = 1 << 18, 60
 EPOCHS = 16
+#: Blocks that are read at once: many short pages, or a piece of a long one.
+BLOCKS_AT_ONCE = 1 << 14
 
 #: Layouts around main text, as element paths.
 ARTICLES = ("article", "main", "main/article", "div .content", "div .post", "div .article .body", "div .entry .content",
@@ -75,30 +81,32 @@ class Labeller:
         return cls({k: (draw.normal(size=s) * (0.1 if k[:2] == "in" else 0.2)).astype(np.float32)
                     for k, s in shapes.items()})
 
-    def run(self, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-        """Probabilities (step, page) for padded pages, and what training needs to go back."""
-        states, traces = [], []
-        for way in (0, 1):
-            drive = x @ self.weights[f"in{way}"]
-            h = c = np.zeros((x.shape[1], HIDDEN_UNITS), np.float32)
-            seen, out = [], np.zeros((*x.shape[:2], HIDDEN_UNITS), np.float32)
-            for t in range(len(x)) if way == 0 else range(len(x) - 1, -1, -1):
-                gates = drive[t] + h @ self.weights[f"re{way}"]
-                i, f, o = (sigmoid(g) for g in np.split(gates[:, :3 * HIDDEN_UNITS], 3, axis=1))
-                g = np.tanh(gates[:, 3 * HIDDEN_UNITS:])
-                new = f * c + i * g
-                seen.append((t, h, c, i, f, o, g, new))
-                alive = mask[t][:, None]
-                c, h = new * alive, o * np.tanh(new) * alive
-                out[t] = h
-            states.append(out)
-            traces.append(seen)
-        both = np.concatenate((*states, np.ones((*x.shape[:2], 1), np.float32)), axis=2)
-        return sigmoid((both @ self.weights["out"])[..., 0]), [both, traces]
+    def read(self, way: int, x: np.ndarray, mask: np.ndarray, state: tuple[np.ndarray, np.ndarray] | None = None,
+             trace: list | None = None) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """Outputs (step, page, unit) of one direction, and the state to go on with in the next piece of the pages."""
+        drive, out = x @ self.weights[f"in{way}"], np.zeros((*x.shape[:2], HIDDEN_UNITS), np.float32)
+        h, c = state or (np.zeros((x.shape[1], HIDDEN_UNITS), np.float32),) * 2
+        for t in range(len(x)) if way == 0 else range(len(x) - 1, -1, -1):
+            gates = drive[t] + h @ self.weights[f"re{way}"]
+            i, f, o = np.split(sigmoid(gates[:, :3 * HIDDEN_UNITS]), 3, axis=1)
+            g = np.tanh(gates[:, 3 * HIDDEN_UNITS:])
+            new = f * c + i * g
+            if trace is not None:
+                trace.append((t, h, c, i, f, o, g, new))
+            alive = mask[t][:, None]
+            c, h = new * alive, o * np.tanh(new) * alive
+            out[t] = h
+        return out, (h, c)
+
+    def judge(self, states: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities (step, page) from the outputs of both directions, and these outputs in one array."""
+        both = np.concatenate((*states, np.ones((*states[0].shape[:2], 1), np.float32)), axis=2)
+        return sigmoid((both @ self.weights["out"])[..., 0]), both
 
     def slopes(self, x: np.ndarray, mask: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean cross-entropy, by going back through time."""
-        share, (both, traces) = self.run(x, mask)
+        traces: list[list] = [[], []]
+        share, both = self.judge([self.read(way, x, mask, trace=traces[way])[0] for way in (0, 1)])
         error = ((share - label) * mask / mask.sum())[..., None]
         out = {"out": np.einsum("tpk,tpj->kj", both, error)}
         back = error @ self.weights["out"].T
@@ -164,25 +172,34 @@ def main_blocks(page: list[Block]) -> list[bool] | None:
     return None
 
 
+def some_run(length: int, draw: np.random.Generator) -> slice:
+    """A random run of successive blocks, at most ``TRAINING_RUN``."""
+    start = int(draw.integers(0, max(length - TRAINING_RUN, 0) + 1))
+    return slice(start, start + TRAINING_RUN)
+
+
 def train(pages: list[str], epochs: int = EPOCHS, seed: int = 5) -> Labeller:
     """A labeller from pages that mark their main text.
 
     Of other pages it is unknown which blocks are main text, so they are left
     out. If no page marks it, the texts of all are put into invented layouts,
-    from which alone the labeller then learns.
+    from which alone the labeller then learns. Long pages and articles give
+    random runs of their blocks.
     """
     draw = np.random.default_rng(seed)
     parsed = [page for page in map(find_blocks, pages) if page]
     known = [(page, truth) for page in parsed if (truth := main_blocks(page))]
-    articles = [[b for b, main in zip(page, truth) if main][:40] for page, truth in known]
+    articles = [[b for b, main in zip(page, truth) if main] for page, truth in known]
     other = [b.text for page, truth in known for b, main in zip(page, truth) if not main]
     if not known:
-        articles = [page[:40] for page in parsed] or [[Block("some words of text", (), 0.0)] * 3]
+        articles = parsed or [[Block("some words of text", (), 0.0)] * 3]
         other = [b.text for page in parsed for b in page]
     other = (other or ["menu"]) + [a[-1].text for a in articles]
     layouts = 3 * max(len(parsed), 1) // len(articles)  # as many examples however few pages mark their main text
-    made = [invented_page(a, other, draw) for a in articles for _ in range(layouts)]
-    made += known
+    made = [invented_page(a[some_run(len(a), draw)], other, draw) for a in articles for _ in range(layouts)]
+    for page, truth in known:
+        run = some_run(len(page), draw)
+        made.append((page[run], truth[run]))
     rows, sizes = page_features([page for page, _ in made]), np.array([len(page) for page, _ in made])
     truth = np.concatenate([t for _, t in made]).astype(np.float32)[:, None]
     found = Labeller.new(rows.shape[1])
@@ -203,19 +220,44 @@ def train(pages: list[str], epochs: int = EPOCHS, seed: int = 5) -> Labeller:
     return found
 
 
+def like_length(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of pages, shortest first, that fill at most ``BLOCKS_AT_ONCE`` when padded; a longer page is alone."""
+    order, start = np.argsort(sizes, kind="stable"), int((sizes == 0).sum())
+    while start < len(order):
+        most = BLOCKS_AT_ONCE // np.arange(1, 129)
+        fits = sizes[order[start:start + 128]] <= most[:len(order) - start]
+        n = max(1, len(fits) if fits.all() else int(np.argmin(fits)))
+        yield order[start:start + n]
+        start += n
+
+
 def label_blocks(labeller: Labeller, pages: list[list[Block]]) -> list[np.ndarray]:
-    """Whether each block of each page is main text. Pages of like length are read together."""
-    rows, sizes = page_features(pages), np.array([len(page) for page in pages], int)
-    ends, out = np.cumsum(sizes), np.zeros(len(rows), bool)
-    order = np.argsort(sizes)
-    for batch in range(0, len(order), 128):
-        chosen = order[batch:batch + 128]
-        if sizes[chosen].max():
-            x, mask = padded(rows, sizes, chosen)
-            share = labeller.run(x, mask)[0]
-            for column, page in enumerate(chosen):
-                out[ends[page] - sizes[page]:ends[page]] = share[:sizes[page], column] > 0.5
-    return np.split(out, ends[:-1]) if len(pages) else []
+    """Whether each block of each page is main text.
+
+    Pages of like length are read together. Long ones are read in pieces, each
+    direction carrying its state on, so a page's length costs time but hardly memory.
+    """
+    sizes = np.array([len(page) for page in pages], int)
+    out = [np.zeros(size, bool) for size in sizes]
+    for chosen in like_length(sizes):
+        steps = max(1, BLOCKS_AT_ONCE // len(chosen))
+
+        @lru_cache(maxsize=1)
+        def piece(start: int) -> tuple[np.ndarray, np.ndarray]:
+            parts = [pages[i][start:start + steps] for i in chosen]
+            return padded(page_features(parts), np.array([len(part) for part in parts]), np.arange(len(parts)))
+
+        starts, states = range(0, int(sizes[chosen].max()), steps), []
+        for way in (0, 1):
+            state, found = None, []
+            for start in starts if way == 0 else reversed(starts):
+                outputs, state = labeller.read(way, *piece(start), state)
+                found.append(outputs)
+            states.append(np.concatenate(found if way == 0 else found[::-1]))
+        share = labeller.judge(states)[0]
+        for column, page in enumerate(chosen):
+            out[page] = share[:sizes[page], column] > 0.5
+    return out
 
 
 def extract_text(pages: DataFrame, labeller: Labeller, html: str = "html", keep: list[str] | None = None) -> DataFrame:
@@ -229,9 +271,17 @@ def extract_text(pages: DataFrame, labeller: Labeller, html: str = "html", keep:
     return annotate(pages, html, [field("text", T.StringType()), field("n_chars", T.LongType())], extract, keep=keep)
 
 
+def training_pages(pages: DataFrame, key: str, html: str = "html") -> list[str]:
+    """``TRAINING_PAGES`` different pages of at most ``TRAINING_BYTES``, chosen by hash before any page is fetched."""
+    marked = pages.where(F.octet_length(html) <= TRAINING_BYTES).select(
+        F.xxhash64(key, html).alias("__mark"), F.col(html).alias("__html"))
+    marks = [row[0] for row in marked.select("__mark").distinct().orderBy("__mark").limit(TRAINING_PAGES).collect()]
+    # equal marks are copies of one page, of which the tasks send one each way
+    found = marked.where(F.col("__mark").isin(marks)).groupBy("__mark").agg(F.first("__html").alias("__html"))
+    return [row["__html"] for row in found.orderBy("__mark").collect()]
+
+
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every crawled page."""
     pages = read_table(spark, tables, "pages")
-    keys = pages.select("page_id", "html").where("html is not null").orderBy(F.xxhash64("page_id"), "page_id")
-    sample = [row["html"] for row in keys.limit(TRAINING_PAGES).collect()]
-    return extract_text(pages, train(sample), keep=["page_id", "url"])
+    return extract_text(pages, train(training_pages(pages, "page_id")), keep=["page_id", "url"])
