@@ -2,15 +2,16 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import keep_one_of_each
 from tidepool.llm import curriculum, decontamination, jaccard_join, quality_rules, sharding
-from tidepool.llm.components import connected_components
+from tidepool.llm.components import connected_components, written
 from tidepool.llm.text_rules import text_statistics
 
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -177,3 +178,54 @@ def test_comparisons_grow_with_a_group_of_two_versions(spark, monkeypatch):
         assert {(r.key % 2, r.component_id) for r in found} == {(0, 0), (1, 1)}
         counts.append(sum(compared))
     assert counts[1] < 2.6 * counts[0] < 2.6 * 6 * 150
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_slots_follow_the_order_of_a_sorted_table(spark, files):
+    rows = [(i, None if i % 5 == 0 else i % 90, i / 7) for i in range(4000)]
+    df = spark.createDataFrame(rows, "at long, key long, slot double").repartitionByRange(files, "at").sortWithinPartitions("at")
+    table = written(df, "sorted")
+    plain = {(r.at, r.shard) for r in sharding.assign_shards(table, ["key"], 9).collect()}
+    found = sharding.assign_shards(table, ["key"], 9, order=sharding.file_order(table)).collect()
+    assert len(found) == len(plain) == 4000 and {r.shard for r in found} == set(range(9))
+    for shard in range(9):
+        own = sorted((r for r in found if r.shard == shard), key=lambda r: r.slot)
+        assert [r.slot for r in own] == list(range(len(own))) and len(own) in (444, 445)
+        assert [r.at for r in own] == sorted(r.at for r in own)
+    empty = written(df.limit(0), "sorted")
+    assert sharding.assign_shards(empty, ["key"], 9, order=sharding.file_order(empty)).count() == 0
+
+
+def test_pipeline_keeps_training_order_and_spreads_copies(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    mix = written(corpus_pipeline.mix_sources(spark, docs, sf001), "mix")
+    assert mix.columns == docs.columns
+    plan = curriculum.schedule(curriculum.with_word_counts(docs, "text"), "source", ["doc_id"]).collect()
+    positions = {r.doc_id: sorted(r.positions) for r in plan}
+    shards = defaultdict(list)
+    for r in sorted(corpus_pipeline.shard(spark, mix, sf001).collect(), key=lambda r: r.slot):
+        shards[r.shard].append(r.doc_id)
+    assert sum(map(len, shards.values())) == sum(map(len, positions.values())) == mix.count()
+    beside = 0  # copies that directly follow each other, as some do in shards of a few dozen rows
+    for ids in shards.values():
+        # the earliest possible position of each row, given the rows before it, exists: the slots follow the plan
+        last = -1.0
+        for i in ids:
+            last = next(p for p in positions[i] if p >= last)
+        beside += sum(a == b for a, b in zip(ids, ids[1:]))
+    assert beside < mix.count() / 50
+
+
+def test_whole_pipeline_keeps_columns_and_fills_shards(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    out = corpus_pipeline.run(spark, sf0001)
+    assert out.columns == [*docs.columns, "shard", "slot"]
+    sizes = [r["count"] for r in out.groupBy("shard").count().collect()]
+    assert sum(sizes) and max(sizes) - min(sizes) <= 1
+
+
+def test_schedule_replaces_columns_of_its_own_names(spark):
+    df = spark.createDataFrame([(i, "ab"[i % 2], 5, "x", "y") for i in range(20)],
+                               "id int, source string, size long, target string, Copies string")
+    out = curriculum.schedule(df, "source", ["id"])
+    assert out.columns == ["id", "source", "size", "source_size", "target", "copies", "positions"] and out.count() == 20

@@ -79,8 +79,10 @@ def schedule(df: DataFrame, source: str, key: list[str], schedules: Sequence[tup
     for each copy). A row is taken when the middle of it lies within the
     demand, so a source misses its target by half a row at most. ``key``
     identifies rows; the order within a source follows its hash alone, so a
-    second run agrees. Rows of size 0 are never taken.
+    second run agrees. Rows of size 0 are never taken. Columns that have the
+    names of the added ones are replaced.
     """
+    df = df.drop(*(c for c in df.columns if c.lower() in ("source_size", "target", "copies", "positions")))
     sums = source_targets(df, source, schedules, repeats)
     hashed = df.withColumn("__h", F.xxhash64(*key)).withColumn("__b", F.pmod("__h", F.lit(BUCKETS)))
     buckets = hashed.groupBy(source, "__b").agg(F.sum("size").alias("__n"))

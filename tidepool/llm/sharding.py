@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.components import written
 from tidepool.workspace import read_table, run_folder
 
 CELLS = 8192
@@ -78,19 +79,56 @@ def fill_ring(counts: np.ndarray, node_cell: np.ndarray, node_shard: np.ndarray,
     return pd.DataFrame(out, columns=["__block", "__low", "__high", "shard", "__shift"])
 
 
+def file_order(table: DataFrame) -> tuple[Column, Column]:
+    """The order in which the rows of a sorted table were written: number of the file, and place in it.
+
+    ``table`` must be read from files that Spark wrote, whose numbers follow the order of the sorted partitions.
+    """
+    file = table.metadataColumn("_metadata")
+    number = F.regexp_extract(file["file_name"], r"^part-(\d+)-", 1)
+    return F.try_to_number(number, F.lit("9" * 18)).cast("long"), file["row_index"]
+
+
+def _ranked(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Rows with ``shard`` and ``slot``, from the ranges of row numbers that each shard takes of a block."""
+    numbered = rows.withColumn("__rank", F.row_number().over(
+        Window.partitionBy("__block").orderBy("__place", "__row")).cast("long") - 1)
+    # the ranges are bounded by the fixed number of blocks and virtual nodes, not by the rows
+    inside = reduce(Column.__and__, [numbered["__block"] == ranges["__block"], F.col("__rank") >= F.col("__low"),
+                                     F.col("__rank") < F.col("__high")])
+    return numbered.join(F.broadcast(ranges), inside).select(
+        *(numbered[c] for c in rows.columns), "shard", (F.col("__rank") + F.col("__shift")).alias("slot"))
+
+
+def _slots_in_order(placed: DataFrame) -> DataFrame:
+    """``__row`` and ``shard`` with slots that follow ``__part`` and ``__at``; no task holds more than a part of a shard."""
+    placed = written(placed.select("__row", "shard", "__part", "__at"), "placed")
+    sizes = placed.groupBy(F.col("shard").alias("__of"), F.col("__part").alias("__in")).agg(F.count("*").alias("__n"))
+    before = F.sum("__n").over(Window.partitionBy("__of").orderBy(F.col("__in").asc_nulls_last())) - F.col("__n")
+    inner = F.row_number().over(Window.partitionBy("shard", "__part").orderBy("__at", "__row")) - 1
+    return placed.withColumn("__inner", inner).join(
+        sizes.withColumn("__before", before), (F.col("shard") == F.col("__of")) & F.col("__part").eqNullSafe(F.col("__in"))
+    ).select(F.col("__row").alias("__id"), "shard", (F.col("__before") + F.col("__inner")).alias("slot"))
+
+
 def assign_shards(df: DataFrame, key: list[str | Column], shards: int = SHARDS, slack: float = 0.0,
-                  nodes_per_shard: int = NODES_PER_SHARD) -> DataFrame:
+                  nodes_per_shard: int = NODES_PER_SHARD, order: tuple[Column, Column] | None = None) -> DataFrame:
     """Rows with ``shard`` (0 to shards - 1) and ``slot`` (their number in the shard, from 0 without gaps).
 
     Null keys are keys like any other. Rows that share one key share a ring
     position, but are numbered in several lanes, so that a frequent key is no
     single task's work. The rows are written to the session's shared folder
     once, which fixes their numbers should a task run again.
+
+    Slots follow the ring unless ``order`` is given: the part of the table that
+    a row stands in (of a size that one task can sort) and its place there, as
+    from :func:`file_order`. Then each shard is read in that order.
     """
     own = [c for c in df.columns if c.lower() not in ("shard", "slot")]
     path = run_folder(df.sparkSession, "ring")
     columns = [F.col(k) if isinstance(k, str) else k for k in key]
-    (df.select(*(f"`{c}`" for c in own), F.xxhash64(*columns).alias("__place"))
+    places = [] if order is None else [order[0].alias("__part"), order[1].alias("__at")]
+    (df.select(*(f"`{c}`" for c in own), F.xxhash64(*columns).alias("__place"), *places)
        .withColumn("__row", F.monotonically_increasing_id())
        .withColumn("__block", (F.pmod("__place", F.lit(CELLS)) * LANES + F.pmod("__row", F.lit(LANES))).cast("int"))
        .write.parquet(path))
@@ -102,13 +140,10 @@ def assign_shards(df: DataFrame, key: list[str | Column], shards: int = SHARDS,
     ranges = fill_ring(counts.reshape(CELLS, LANES), cell, shard, capacities(int(counts.sum()), shards, slack))
     ranges = df.sparkSession.createDataFrame(
         ranges, "__block int, __low long, __high long, shard int, __shift long")
-    numbered = rows.withColumn("__rank", F.row_number().over(
-        Window.partitionBy("__block").orderBy("__place", "__row")).cast("long") - 1)
-    # the ranges are bounded by the fixed number of blocks and virtual nodes, not by the rows
-    inside = reduce(Column.__and__, [numbered["__block"] == ranges["__block"], F.col("__rank") >= F.col("__low"),
-                                     F.col("__rank") < F.col("__high")])
-    return numbered.join(F.broadcast(ranges), inside).select(
-        *(numbered[c] for c in own), "shard", (F.col("__rank") + F.col("__shift")).alias("slot"))
+    if order is None:
+        return _ranked(rows, ranges).select(*(f"`{c}`" for c in own), "shard", "slot")
+    slots = _slots_in_order(_ranked(rows.select("__block", "__place", "__row", "__part", "__at"), ranges))
+    return rows.join(slots, rows["__row"] == slots["__id"]).select(*(f"`{c}`" for c in own), "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, tables: str, shards: int = SHARDS) -> DataFrame:
