@@ -176,9 +176,28 @@ def test_rollup_follows_changes_and_commits_once(spark):
 
 
 def test_token_counts_round_trip(spark):
-    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
-    df = spark.createDataFrame([("Two words",), (None,), ("",), ("é" * 50,)], "text string")
-    counts = [r.tokens for r in token_rollup.count_tokens(df, path).collect()]
-    with open(path, "rb") as file:
-        encode = token_rollup.encoding(file.read())
-    assert counts[:3] == [2, 0, 0] and encode.decode(encode.encode_ordinary("é" * 50)) == "é" * 50
+    files = {v: f"{os.environ['TOKENIZER_DIR']}/{v}.tiktoken" for v in token_rollup.VERSIONS}
+    texts = ["Two words", None, "", "é" * 50, "Größe 12 km"]
+    df = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "id int, text string, tokens int")
+    counted = token_rollup.count_tokens(df, files, keep=["id"])
+    found = {(r.id, r.tokenizer): r.tokens for r in token_rollup.by_tokenizer(counted, list(files)).collect()}
+    assert len(found) == 2 * len(texts)
+    for version, path in files.items():
+        with open(path, "rb") as file:
+            encode = token_rollup.encoding(file.read())
+        for i, text in enumerate(texts):
+            tokens = encode.encode_ordinary(text or "")
+            assert encode.decode(tokens) == (text or "") and found[i, version] == len(tokens)
+
+
+def test_totals_cover_every_document_under_each_tokenizer(spark, odd):
+    totals = token_rollup.document_token_totals(spark, odd).collect()
+    docs = spark.read.parquet(f"{odd}/documents.parquet").collect()
+    for version in token_rollup.VERSIONS:
+        with open(f"{os.environ['TOKENIZER_DIR']}/{version}.tiktoken", "rb") as file:
+            encode = token_rollup.encoding(file.read()).encode_ordinary
+        expected = {}
+        for r in docs:
+            n, tokens = expected.get((r.source, r.lang), (0, 0))
+            expected[r.source, r.lang] = (n + 1, tokens + len(encode(r.text or "")))
+        assert {(r.source, r.lang): (r.documents, r.tokens) for r in totals if r.tokenizer == version} == expected

@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import uuid
-from functools import reduce
+from collections.abc import Sequence
 
 import pyarrow as pa
 import tiktoken
@@ -24,6 +24,7 @@ from tidepool.workspace import glob_paths, read_table, run_folder
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+VERSIONS = ("byte_bpe_50k", "byte_bpe_multi_50k")
 GROUP = ("source", "lang", "tokenizer")
 SUMS = ("documents", "tokens")
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -38,19 +39,30 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return _encodings[ranks]
 
 
-def count_tokens(docs: DataFrame, rank_file: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Documents with ``tokens``, the length of the whole text under a vocabulary; null counts as empty.
+def count_tokens(docs: DataFrame, rank_files: dict[str, str], text: str = "text",
+                 keep: list[str] | None = None) -> DataFrame:
+    """Documents with a column for each tokenizer version: the length of the whole text under it; null counts as empty.
 
-    ``rank_file`` is read by the driver and its content sent to the tasks.
+    ``rank_files`` maps versions to files, which are read by the driver and whose content is sent to the tasks.
     """
-    with open(rank_file, "rb") as file:
-        ranks = file.read()
+    ranks = []
+    for path in rank_files.values():
+        with open(path, "rb") as file:
+            ranks.append(file.read())
 
     def count(texts: pa.Array) -> list:
-        encode = encoding(ranks).encode_ordinary
-        return [pa.array([len(encode(t)) if t else 0 for t in texts.to_pylist()], pa.int64())]
+        texts = texts.to_pylist()
+        encoders = [encoding(content).encode_ordinary for content in ranks]
+        return [pa.array([len(encode(t)) if t else 0 for t in texts], pa.int64()) for encode in encoders]
 
-    return annotate(docs, text, [field("tokens", T.LongType())], count, keep=keep)
+    return annotate(docs, text, [field(version, T.LongType()) for version in rank_files], count, keep=keep)
+
+
+def by_tokenizer(counted: DataFrame, versions: Sequence[str]) -> DataFrame:
+    """One row per document and tokenizer version, with ``tokenizer`` and ``tokens`` in place of the versions' columns."""
+    pairs = F.array(*(F.struct(F.lit(v).alias("tokenizer"), F.col(f"`{v}`").alias("tokens")) for v in versions))
+    own = [f"`{c}`" for c in counted.columns if c not in versions]
+    return counted.select(*own, F.inline(pairs))
 
 
 def signed_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -88,21 +100,21 @@ class Rollup:
 
     def totals(self) -> DataFrame:
         """Documents and tokens of each group that has any left."""
-        folders = [self.spark.read.schema(TOTALS).parquet(path) for path in self.batches().values()]
-        changes = reduce(DataFrame.union, folders, self.spark.createDataFrame([], TOTALS))
+        folders = list(self.batches().values())
+        changes = self.spark.read.schema(TOTALS).parquet(*folders) if folders else self.spark.createDataFrame([], TOTALS)
         return (changes.groupBy(*GROUP).agg(*(F.sum(c).alias(c) for c in SUMS))
                 .where("documents != 0 or tokens != 0"))
 
 
 def document_token_totals(spark: SparkSession, tables: str, tokenizers: str | None = None,
-                          version: str = "byte_bpe_50k") -> DataFrame:
-    """Token totals of all documents, committed as the first batch of a new rollup.
+                          versions: Sequence[str] = VERSIONS) -> DataFrame:
+    """Token totals of all documents under each tokenizer version, committed as the first batch of a new rollup.
 
     ``tokenizers`` is the folder of rank files (default: TOKENIZER_DIR).
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    docs = count_tokens(read_table(spark, tables, "documents"), f"{folder}/{version}.tiktoken", keep=["source", "lang"])
+    files = {version: f"{folder}/{version}.tiktoken" for version in versions}
+    docs = by_tokenizer(count_tokens(read_table(spark, tables, "documents"), files, keep=["source", "lang"]), versions)
     rollup = Rollup(spark, run_folder(spark, "tokens"))
-    rollup.commit("load", docs.select("source", "lang", F.lit(version).alias("tokenizer"),
-                                      F.lit(1).alias("documents"), "tokens"))
+    rollup.commit("load", docs.select("source", "lang", "tokenizer", F.lit(1).alias("documents"), "tokens"))
     return rollup.totals()
