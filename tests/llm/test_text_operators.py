@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from corpus_pipeline import keep_one_of_each
 from tidepool.llm import curriculum, decontamination, jaccard_join, quality_rules, sharding
 from tidepool.llm.components import connected_components, written
 from tidepool.llm.text_rules import text_statistics
+from tidepool.workspace import glob_paths, work_root
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -120,6 +122,18 @@ def test_documents_without_labels_are_judged_by_the_base_rules(spark, docs):
     assert len(judged) == docs.count() and all(r.kept != r.base_failed for r in judged)
 
 
+def test_gram_sets_are_not_left_on_disk_twice(spark, docs):
+    before = glob_paths(spark, f"{work_root(spark)}/sets-*")
+    assert jaccard_join.one_of_each(docs).count()
+    assert glob_paths(spark, f"{work_root(spark)}/sets-*") == before
+
+
+def test_the_threshold_counts_every_labelled_document():
+    score, bad, good = np.array([0.2, 0.4, 0.6, 0.8]), np.array([0, 1, 30_000, 5]), np.array([40_000, 9, 2, 0])
+    assert quality_rules.best_threshold(score, bad, good) == 0.5
+    assert quality_rules.best_threshold(score, bad, 0 * good) == 1.0
+
+
 def test_shards_are_equally_full_and_gapless(docs):
     repeated = docs.union(docs.where("doc_id = 3")).union(docs.where("doc_id = 3")).withColumn("shard", F.lit("old"))
     rows = sharding.assign_shards(repeated, ["doc_id"], shards=7).collect()

@@ -1,9 +1,10 @@
 """Isolation forest on rule statistics: keep documents whose statistics are not anomalous.
 
-Random splits isolate unusual rows after few steps. A forest is grown on a
-bounded sample of documents; the shorter a document's mean path through it, the
-less it resembles the bulk of them. The threshold is the one that separates
-labelled good and bad documents best.
+Random splits isolate unusual rows after few steps. Each tree of the forest is
+grown on a few documents drawn from all labelled ones, as isolation needs; the
+shorter a document's mean path through the trees, the less it resembles the bulk
+of them. The threshold is the one that separates all labelled good and bad
+documents best.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from tidepool.workspace import read_table
 
 TREES = 200
 SAMPLE_PER_TREE = 256
-#: Labelled documents, by the order of their hashed key, that the forest and its threshold are fitted on.
-LABELLED_SAMPLE = 20_000
+#: Steps between the lowest and highest anomaly in which labelled documents are counted for the threshold.
+STEPS = 1 << 16
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
@@ -86,14 +87,15 @@ class IsolationForest:
         return 2 ** (-length / len(self.feature) / max(self.usual, 1e-9))
 
 
-def best_threshold(score: np.ndarray, bad: np.ndarray) -> float:
-    """The score above which rows are rejected, with the highest mean of both classes' accuracies."""
-    if bad.all() or not bad.any():
+def best_threshold(score: np.ndarray, bad: np.ndarray, good: np.ndarray) -> float:
+    """The score above which rows are rejected, with the highest mean of both classes' accuracies.
+
+    ``score`` has distinct values; ``bad`` and ``good`` tell how many rows of each class have them.
+    """
+    if not bad.sum() or not good.sum():
         return float(np.max(score, initial=1.0))
     order = np.argsort(-score)
-    hit, false = np.cumsum(bad[order]) / bad.sum(), np.cumsum(~bad[order]) / (~bad).sum()
-    last = np.append(score[order][1:] != score[order][:-1], True)
-    best = np.argmax(np.where(last, hit - false, -1))
+    best = np.argmax(np.cumsum(bad[order]) / bad.sum() - np.cumsum(good[order]) / good.sum())
     ranked = score[order]
     return float((ranked[best] + ranked[min(best + 1, len(ranked) - 1)]) / 2)
 
@@ -108,7 +110,7 @@ def document_statistics(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                    label: str = "quality", sample: int = LABELLED_SAMPLE) -> DataFrame:
+                    label: str = "quality") -> DataFrame:
     """Rule counts of each document with ``base_failed``, ``anomaly`` and ``kept``.
 
     A text with fewer than ten words, or of which more than a fifth of the words
@@ -117,12 +119,11 @@ def judge_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     """
     stats = written(document_statistics(docs, key, text), "statistics")
     known = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("label"))
-    rows = (stats.join(known, "key").where("n_words > 0").orderBy(F.xxhash64("key"), "key").limit(sample)
-            .select(*COUNTS, "label").toPandas())
-    good = rows["label"].to_numpy() == 1
+    # enough that each tree could have rows of its own
+    rows = (stats.join(known, "key").where("n_words > 0").orderBy(F.xxhash64("key"), "key")
+            .limit(TREES * SAMPLE_PER_TREE).select(*COUNTS).toPandas())
     features = rates({name: rows[name].to_numpy() for name in COUNTS})
     forest = IsolationForest(features) if len(features) else None
-    limit = best_threshold(forest.anomaly(features), ~good) if forest else 1.0
 
     def anomaly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +132,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score, pa.float64())],
                                              names=[*batch.schema.names, "anomaly"])
 
-    scored = stats.mapInArrow(anomaly, T.StructType([*stats.schema.fields, field("anomaly", T.DoubleType())]))
+    scored = written(stats.mapInArrow(anomaly, T.StructType([*stats.schema.fields, field("anomaly", T.DoubleType())])),
+                     "anomalies")
+    good = F.col("label") == 1
+    steps = scored.join(known, "key").where("n_words > 0").groupBy(F.floor(F.col("anomaly") * STEPS).alias("step")).agg(
+        F.count_if(~good).alias("bad"), F.count_if(good).alias("good")).toPandas()
+    limit = best_threshold((steps["step"].to_numpy() + 0.5) / STEPS, steps["bad"].to_numpy(), steps["good"].to_numpy())
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return scored.withColumn("base_failed", failed).withColumn(
