@@ -46,6 +46,19 @@ def test_harmless_words_are_not_taken_for_insults(spark):
     assert scores[200] > 0.9 and max(scores[i] for i in (201, 202, 203)) < 0.5
 
 
+def test_every_label_counts_towards_toxicity(spark, monkeypatch):
+    texts = [f"some plain words {'blorf' if i % 4 == 0 else 'here'} and more number{i}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "key long, label int")
+    for sent in (1000, 10):  # labels sent to the documents, and too many for that
+        monkeypatch.setattr(toxicity, "SENT_LABELS", sent)
+        whole = toxicity.count_expressions(docs, known, "doc_id", "text").where("grain = 2 and t = 50 and o = 0").collect()
+        assert [r.n for r in whole] == [50]
+        models = toxicity.fit_models(toxicity.count_expressions(docs, known, "doc_id", "text"))
+        table = toxicity.count_evidence(toxicity.with_labels(docs, known, "doc_id", "text", "inner"), models)
+        assert sum(table.column("n").to_pylist()) == 200
+
+
 def test_page_text_in_layouts_not_seen_in_training(spark, sf001):
     pages = [r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").orderBy("page_id").limit(80).collect()]
     labeller = block_labeller.train(pages)

@@ -142,13 +142,16 @@ def good_share(first: np.ndarray, length: np.ndarray, marginal: np.ndarray) -> n
     return np.where(weight > 0, np.log(share / (1 - share)), 0.0)
 
 
-def fit_curve(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve for one value, by Newton steps with a weak prior."""
+def fit_curve(x: np.ndarray, label: np.ndarray, times: np.ndarray | float = 1.0) -> tuple[float, float]:
+    """Slope and offset of the logistic curve for one value, by Newton steps with a weak prior.
+
+    ``times`` tells how often each row counts.
+    """
     rows, weights = np.stack((x, np.ones_like(x)), axis=1), np.zeros(2)
     for _ in range(30):
         p = sigmoid(rows @ weights)
-        slope = rows.T @ (label - p) - 1e-2 * weights
-        curve = (rows * (p * (1 - p))[:, None]).T @ rows + 1e-2 * np.eye(2)
+        slope = rows.T @ (times * (label - p)) - 1e-2 * weights
+        curve = (rows * (times * p * (1 - p))[:, None]).T @ rows + 1e-2 * np.eye(2)
         weights = weights + np.clip(np.linalg.solve(curve, slope), -2, 2)
     return float(weights[0]), float(weights[1])
 

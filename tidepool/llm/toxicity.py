@@ -10,8 +10,7 @@ which normalises for length, with more weight on strong ones; a logistic curve
 turns the logarithm of that average into a probability.
 
 Expressions are told apart by their full hashes and counted over all documents;
-the classes' own counts come from a bounded number of labels, so that no text
-has to be shuffled to its label. One that neither class has more often than the discount says the
+the classes' own counts come from all labels. One that neither class has more often than the discount says the
 same whatever its counts, as both classes take it from the shared distribution;
 all others are sent to the tasks that score.
 """
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.llm.components import written
-from tidepool.llm.line_quality import fit_curve, held_out, labelled_sample, sigmoid
+from tidepool.llm.line_quality import fit_curve, held_out, sigmoid
 from tidepool.llm.words import ALPHANUMERIC_LOWER, annotate, field, find_words, mix, pieces
 from tidepool.workspace import read_table
 
@@ -37,10 +36,10 @@ GRAINS = (5, 8, 1 << 30)
 DISCOUNT = 1.5
 #: Power of the likelihood ratios that are averaged; above 1, few strong expressions outweigh many weak ones.
 POWER = 1.5
-#: Labelled documents, by the order of their hashed key, that the two values of the curve are fitted on.
-LABELLED_SAMPLE = 8_000
-#: Labels, by the order of their hashed key, from which the classes' counts are taken.
-COUNTED_LABELS = 100_000
+#: Labels up to which all of them are sent to the documents.
+SENT_LABELS = 2_000_000
+#: Steps of evidence, for each unit, in which labelled texts are counted for the curve.
+STEPS = 1024
 TOXIC_FROM = 0.7
 
 
@@ -63,17 +62,6 @@ def find_expressions(texts: pa.Array) -> list[Expressions]:
     return out
 
 
-def expressions_in_pieces(table: pa.Table) -> list[Expressions]:
-    """The expressions of a whole table's texts, without large intermediate arrays."""
-    parts, done = [], 0
-    for batch in table.to_batches():
-        for piece in pieces(batch, "text"):
-            parts.append([Expressions(x.text + np.int32(done), x.hash) for x in find_expressions(piece.column("text"))])
-            done += len(piece)
-    return [Expressions(np.concatenate([x.text for x in grain]), np.concatenate([x.hash for x in grain]))
-            for grain in zip(*parts)]
-
-
 @dataclass
 class Grain:
     """Both classes' models at one grain.
@@ -101,17 +89,20 @@ class Grain:
         return toxic - ordinary
 
 
-def first_labels(known: DataFrame, limit: int) -> DataFrame:
-    """At most so many of the labels (key, label), by the order of their hashed keys."""
-    place = F.xxhash64("key")
-    share = min(1.0, 2 * limit / max(known.count(), 1))  # more than enough, so that no task has to order all of them
-    return known.where(F.pmod(place, F.lit(1 << 20)) < share * (1 << 20)).orderBy(F.shiftright(place, 20), "key").limit(limit)
+def with_labels(docs: DataFrame, known: DataFrame, key: str, text: str, how: str) -> DataFrame:
+    """``text`` and ``label`` of documents joined with all labels (key, label).
+
+    Labels are sent to the documents, which spares shuffling their texts, unless there are too many for one task's memory.
+    """
+    sent = F.broadcast(known) if known.count() <= SENT_LABELS else known
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return texts.join(sent, "key", how).select("text", F.col("label").cast("int"))
 
 
 def count_expressions(docs: DataFrame, known: DataFrame, key: str, text: str) -> DataFrame:
     """Each ``grain`` and ``hash`` with the number of documents (n), toxic (t) and ordinary (o) texts that have it.
 
-    ``known`` has the columns key and label, and few enough rows to send them to the documents.
+    ``known`` has the columns key and label.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,8 +116,7 @@ def count_expressions(docs: DataFrame, known: DataFrame, key: str, text: str) ->
                         [pa.array(np.full(len(hashes), grain, np.int32)), pa.array(hashes.view(np.int64)),
                          *map(pa.array, sums)], names=["grain", "hash", "n", "t", "o"])
 
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(known), "key", "left")
-    counted = texts.select("text", F.col("label").cast("int")).mapInArrow(
+    counted = with_labels(docs, known, key, text, "left").mapInArrow(
         count, "grain int, hash long, n long, t long, o long")
     return counted.groupBy("grain", "hash").agg(*(F.sum(c).alias(c) for c in "nto"))
 
@@ -164,8 +154,22 @@ def evidence_of_others(models: list[Grain], found: list[Expressions], toxic: np.
     return evidence([m.ratios(m.counts[:, m.places(x)] - own[:, x.text]) for m, x in zip(models, found)], found, len(toxic))
 
 
+def count_evidence(texts: DataFrame, models: list[Grain]) -> pa.Table:
+    """How many (n) of the labelled texts (text, label) are toxic or not at each ``step`` of evidence."""
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                toxic = piece.column(1).to_numpy() == 1
+                found = evidence_of_others(models, find_expressions(piece.column(0)), toxic)
+                yield pa.RecordBatch.from_arrays([pa.array(np.rint(found * STEPS).astype(np.int64)), pa.array(toxic)],
+                                                 names=["step", "toxic"])
+
+    return texts.mapInArrow(steps, "step long, toxic boolean").groupBy("step", "toxic").agg(
+        F.count("*").alias("n")).orderBy("step", "toxic").toArrow()
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, usable: Column, key: str = "doc_id", text: str = "text",
-                    label: str = "toxic", keep: list[str] | None = None, sample: int = LABELLED_SAMPLE) -> DataFrame:
+                    label: str = "toxic", keep: list[str] | None = None) -> DataFrame:
     """Documents with ``score``: the probability, from 0 to 1, that the text is toxic.
 
     ``usable`` selects the labels to learn from. Texts without words, null ones
@@ -173,14 +177,15 @@ def score_documents(docs: DataFrame, labels: DataFrame, usable: Column, key: str
     label all scores are 0. The curve is fitted on texts as if the models had
     not seen them.
     """
-    known = labels.where(F.col(label).isNotNull() & usable).select(F.col(key).alias("key"), F.col(label).alias("label"))
-    counted = count_expressions(docs, written(first_labels(known, COUNTED_LABELS), "labels"), key, text)
+    known = written(labels.where(F.col(label).isNotNull() & usable).select(
+        F.col(key).alias("key"), F.col(label).alias("label")), "labels")
+    counted = count_expressions(docs, known, key, text)
     models = fit_models(written(counted, "expressions"))
     ratios, slope, offset = [m.ratios(m.counts) for m in models], 0.0, 0.0
     if models:
-        table = labelled_sample(docs, labels, key, text, label, usable, sample)
-        toxic = table.column("label").to_numpy() == 1
-        slope, offset = fit_curve(evidence_of_others(models, expressions_in_pieces(table), toxic), toxic)
+        table = count_evidence(with_labels(docs, known, key, text, "inner"), models)
+        step, toxic, n = (table.column(c).to_numpy() for c in ("step", "toxic", "n"))
+        slope, offset = fit_curve(step / STEPS, toxic, n)
 
     def scores(texts: pa.Array) -> list:
         if not models:
