@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from tidepool.operators import features
 from tidepool.plans import home_models, jobs, records, traffic_models
 from tidepool.sources import feeds
@@ -82,6 +84,15 @@ def test_cumulative_sets_skip_small_ones(spark, sf0001, tmp_path):
     assert {r.set_id: r.rows for r in out} == {1: 30, 2: 60, 3: 90}
 
 
+def test_small_home_sets_are_fitted_in_one_task_each(spark, sf0001, tmp_path, monkeypatch):
+    seen, fit = [], jobs.home_models._split_fit
+    monkeypatch.setattr(jobs.home_models, "_split_fit",
+                        lambda rows, spec: seen.append(rows.rdd.getNumPartitions()) or fit(rows, spec))
+    landed = records.home_records(spark, sf0001).withColumn("batch_id", F.lit(1)).repartition(4)
+    rows = jobs.train_home_set(landed, str(tmp_path), 1, landed.count())
+    assert seen == [1, 1] and [r[1] for r in rows] == ["efficiency_model", "malfunction_model", "clustering_model"]
+
+
 def test_density_by_city_hour_matches_direct_means(spark, sf0001):
     got = {(r.city, r.hour_of_day): r for r in traffic_models.traffic_density_by_city_hour(spark, sf0001).collect()}
     pdf = records.traffic_records(spark, sf0001).toPandas()
