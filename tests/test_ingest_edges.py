@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tidepool.functions import json as js
 from tidepool.plans import ingest
-from tidepool.sources import csv_batches
+from tidepool.sources import csv_batches, feeds
 from tidepool.sources.feeds import Field
 from tidepool.streaming.batches import FeedLander, landed_fields, read_batches
 from tidepool.workspace import run_folder
@@ -78,3 +78,10 @@ def test_feed_of_rejects_alone_lands_nothing(spark, tmp_path):
     assert ingest.stream_schema_lock(spark, str(tmp_path)).count() == 0
     counts = {r.topic_partition: (r.messages, r.saved, r.batches) for r in ingest.stream_ingest_counts(spark, str(tmp_path)).collect()}
     assert counts == {0: (1, 0, 0), 1: (1, 0, 0)}
+
+
+def test_large_feeds_are_kept_in_partitions_of_bounded_size(spark):
+    feed = spark.range(1000).selectExpr("repeat('x', 100) AS value")
+    dealt = feeds.spread_by_size(feed, task_bytes=1000)
+    assert dealt.rdd.getNumPartitions() == 100 and dealt.count() == 1000
+    assert max(dealt.rdd.glom().map(len).collect()) <= 20
