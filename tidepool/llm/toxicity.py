@@ -155,17 +155,17 @@ def evidence_of_others(models: list[Grain], found: list[Expressions], toxic: np.
 
 
 def count_evidence(texts: DataFrame, models: list[Grain]) -> pa.Table:
-    """How many (n) of the labelled texts (text, label) are toxic or not at each ``step`` of evidence."""
-    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many (n) of the labelled texts (text, label) are toxic or not at each step of evidence, and its mean there."""
+    def evidences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
                 toxic = piece.column(1).to_numpy() == 1
                 found = evidence_of_others(models, find_expressions(piece.column(0)), toxic)
-                yield pa.RecordBatch.from_arrays([pa.array(np.rint(found * STEPS).astype(np.int64)), pa.array(toxic)],
-                                                 names=["step", "toxic"])
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(toxic)], names=["evidence", "toxic"])
 
-    return texts.mapInArrow(steps, "step long, toxic boolean").groupBy("step", "toxic").agg(
-        F.count("*").alias("n")).orderBy("step", "toxic").toArrow()
+    return texts.mapInArrow(evidences, "evidence double, toxic boolean").groupBy(
+        F.round(F.col("evidence") * STEPS).alias("step"), "toxic").agg(
+        F.avg("evidence").alias("evidence"), F.count("*").alias("n")).toArrow()
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, usable: Column, key: str = "doc_id", text: str = "text",
@@ -184,8 +184,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, usable: Column, key: str
     ratios, slope, offset = [m.ratios(m.counts) for m in models], 0.0, 0.0
     if models:
         table = count_evidence(with_labels(docs, known, key, text, "inner"), models)
-        step, toxic, n = (table.column(c).to_numpy() for c in ("step", "toxic", "n"))
-        slope, offset = fit_curve(step / STEPS, toxic, n)
+        slope, offset = fit_curve(*(table.column(c).to_numpy() for c in ("evidence", "toxic", "n")))
 
     def scores(texts: pa.Array) -> list:
         if not models:
