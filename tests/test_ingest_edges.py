@@ -30,6 +30,19 @@ def test_rejects_first_then_text_with_breaks_and_empty_text(spark):
     assert [r.batch_id for r in landed] == [1, 1, 2, 2]
 
 
+def test_numbering_spreads_a_long_partition_over_tasks(spark):
+    rows = 400_000
+    records = spark.range(rows).select(F.lit(0).alias("topic_partition"), (F.col("id") * 2).alias("msg_offset"),
+                                       F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    lander = FeedLander(run_folder(spark, "edges"), FIELDS, 1_000)
+    numbered = lander.number(records, records.select("topic_partition", "msg_offset"), lander.totals(spark))
+    wrong = F.count_if(F.col("record_number") != F.col("msg_offset") / 2 + 1)
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"), wrong.alias("wrong"), F.max("text")).collect()
+    assert sum(t.n for t in tasks) == rows and not any(t.wrong for t in tasks)
+    assert max(t.n for t in tasks) <= rows / 2
+
+
 def test_bare_nan_is_no_object(spark):
     df = spark.createDataFrame([("NaN",), ('{"a": NaN}',), ("null",), ("nope",)], "v string")
     reasons = [r[0] for r in df.select(js.reject_reason(F.col("v"), js.parse_wrapped(F.col("v")))).collect()]
