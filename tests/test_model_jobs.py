@@ -93,6 +93,13 @@ def test_small_home_sets_are_fitted_in_one_task_each(spark, sf0001, tmp_path, mo
     assert seen == [1, 1] and [r[1] for r in rows] == ["efficiency_model", "malfunction_model", "clustering_model"]
 
 
+def test_rows_are_counted_only_for_fits_that_report_them(spark, sf0001):
+    home, spec = records.home_records(spark, sf0001), jobs.models.malfunction_model(200)
+    fitted, counted = (jobs.home_models._split_fit(home, spec, **asked)[1] for asked in ({}, {"counted": True}))
+    assert set(fitted) == {"metric"} and abs(fitted["metric"] - counted["metric"]) < 1e-9
+    assert sum(counted[side] for side in ("train", "test", "excluded")) == home.count()
+
+
 def test_density_by_city_hour_matches_direct_means(spark, sf0001):
     got = {(r.city, r.hour_of_day): r for r in traffic_models.traffic_density_by_city_hour(spark, sf0001).collect()}
     pdf = records.traffic_records(spark, sf0001).toPandas()
