@@ -194,6 +194,33 @@ def test_comparisons_grow_with_a_group_of_two_versions(spark, monkeypatch):
     assert counts[1] < 2.6 * counts[0] < 2.6 * 6 * 150
 
 
+def test_near_copies_of_one_group_are_not_all_compared(spark, monkeypatch):
+    compared = []
+    compare = jaccard_join.compare
+    monkeypatch.setattr(jaccard_join, "compare", lambda pairs, sets: compared.append(pairs.count()) or compare(pairs, sets))
+    rows = []
+    for group in range(40):
+        for i in range(8):
+            words = [f"g{group}w{j}" for j in range(200)]
+            words[i * 20] = "edited"
+            rows.append((group * 8 + i, " ".join(words)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = jaccard_join.similarity_components(df, "doc_id", "text", slices=1).collect()
+    assert all(r.component_id == r.key // 8 * 8 for r in found) and len(found) == 320
+    assert sum(compared) < 40 * 8 * 7 / 2  # all pairs within the groups
+
+
+def test_numbering_and_placing_of_the_mix_share_a_shuffle(spark, docs):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = curriculum.mixed(docs.withColumnRenamed("score", "source"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    rows = plan[:plan.index("MapInArrow")]  # the branch that carries the texts comes first
+    assert rows.count("- Exchange") == 2
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_slots_follow_the_order_of_a_sorted_table(spark, files):
     rows = [(i, None if i % 5 == 0 else i % 90, i / 7) for i in range(4000)]

@@ -84,16 +84,17 @@ def schedule(df: DataFrame, source: str, key: list[str], schedules: Sequence[tup
     """
     df = df.drop(*(c for c in df.columns if c.lower() in ("source_size", "target", "copies", "positions")))
     sums = source_targets(df, source, schedules, repeats)
-    hashed = df.withColumn("__h", F.xxhash64(*key)).withColumn("__b", F.pmod("__h", F.lit(BUCKETS)))
-    buckets = hashed.groupBy(source, "__b").agg(F.sum("size").alias("__n"))
-    start = F.sum("__n").over(Window.partitionBy(source).orderBy("__b")) - F.col("__n")
-    buckets = buckets.select(F.col(source).alias("__source"), F.col("__b").alias("__bucket"), start.alias("__start"))
+    # one column for source and bucket, null source included, so that numbering and join share one shuffle of the rows
+    hashed = df.withColumn("__h", F.xxhash64(*key)).withColumn(
+        "__cell", F.struct(F.col(source).alias("source"), F.pmod("__h", F.lit(BUCKETS)).alias("bucket")))
+    buckets = hashed.groupBy("__cell").agg(F.sum("size").alias("__n"))
+    start = F.sum("__n").over(Window.partitionBy("__cell.source").orderBy("__cell.bucket")) - F.col("__n")
+    buckets = buckets.select(F.col("__cell").alias("__at"), start.alias("__start"))
     sums = sums.withColumnRenamed(source, "__of")
-    starts = buckets.join(sums, F.col("__source").eqNullSafe(F.col("__of"))).drop("__of")
-    inner = Window.partitionBy(source, "__b").orderBy("__h", *key, "size")
+    starts = buckets.join(sums, F.col("__at.source").eqNullSafe(F.col("__of"))).drop("__of")
+    inner = Window.partitionBy("__cell").orderBy("__h", *key, "size")
     inside = F.sum("size").over(inner.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    placed = hashed.withColumn("__inside", inside).join(
-        starts, F.col(source).eqNullSafe(F.col("__source")) & (F.col("__b") == F.col("__bucket")))
+    placed = hashed.withColumn("__inside", inside).join(starts, F.col("__cell") == F.col("__at"))
     begin = F.col("__start") + F.col("__inside")
     passes = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda p: begin + p * F.col("source_size"))
     taken = F.filter(passes, lambda x: (F.col("size") > 0) & (x + F.col("size") / 2 < F.col("target")))
