@@ -98,3 +98,19 @@ def test_large_feeds_are_kept_in_partitions_of_bounded_size(spark):
     dealt = feeds.spread_by_size(feed, task_bytes=1000)
     assert dealt.rdd.getNumPartitions() == 100 and dealt.count() == 1000
     assert max(dealt.rdd.glom().map(len).collect()) <= 20
+
+
+def in_one_split(spark, path):
+    """A feed read in many splits, of which one has all messages, as they stand in one row group of the file."""
+    spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 512).alias("value")).coalesce(1).write.parquet(path)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    return session.read.parquet(path)
+
+
+def test_messages_that_lie_in_one_split_are_kept_in_many_partitions(spark, tmp_path):
+    feed = in_one_split(spark, str(tmp_path / "feed"))
+    dealt = feeds.spread_by_size(feed, task_bytes=256_000)
+    held = dealt.rdd.glom().map(len).collect()
+    assert sum(held) == 20_000 and max(held) <= 3_000
