@@ -114,3 +114,8 @@ def test_messages_that_lie_in_one_split_are_kept_in_many_partitions(spark, tmp_p
     dealt = feeds.spread_by_size(feed, task_bytes=256_000)
     held = dealt.rdd.glom().map(len).collect()
     assert sum(held) == 20_000 and max(held) <= 3_000
+
+
+def test_messages_that_lie_in_one_split_are_decoded_by_all_cores(spark, tmp_path):
+    held = feeds.spread(in_one_split(spark, str(tmp_path / "feed"))).rdd.glom().map(len).collect()
+    assert sum(held) == 20_000 and max(held) <= 2 * 20_000 / spark.sparkContext.defaultParallelism
